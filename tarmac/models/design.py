@@ -123,3 +123,11 @@ def standardize_design(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [f"x{i}" for i in range(1, len(TERMS))]
     exprs, _ = standardize_columns(frame, cols)
     return frame.select("src_file", "line_no", F.array(*exprs).alias("z"), "y")
+
+
+def global_delay_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, sum and mean of the response over the screened rows."""
+    scr = screened_rows(spark, data_dir)
+    out = scr.agg(F.count(F.lit(1)).alias("n"), F.sum(RESPONSE).alias("sum_delay"))
+    return out.select("n", F.coalesce("sum_delay", F.lit(0.0)).alias("sum_delay"),
+                      (F.col("sum_delay") / F.col("n")).alias("mean_delay"))

@@ -76,24 +76,28 @@ def _block_products(batches):
         names=["i", "j", "value"])
 
 
-def gram_blocks_frame(df: DataFrame, cols: Sequence[Column]) -> DataFrame:
+def gram_blocks_frame(df: DataFrame, cols: Sequence[Column] | Column) -> DataFrame:
     """Distributed Z'Z as (i, j, value) rows, summed from per-task blocks.
 
-    Each task accumulates one P x P partial product over its batches, so the
-    shuffle carries P^2 numbers per task, not rows. The row count comes back
-    under (i, j) = (-1, -1).
+    ``cols`` is a list of numeric columns or one array column holding the
+    whole row. Each task accumulates one P x P partial product over its
+    batches, so the shuffle carries P^2 numbers per task, not rows. The row
+    count comes back under (i, j) = (-1, -1).
     """
-    packed = df.select(F.array(*[c.cast("double") for c in cols]).alias("z"))
+    if isinstance(cols, Column):
+        packed = df.select(cols.cast("array<double>").alias("z"))
+    else:
+        packed = df.select(F.array(*[c.cast("double") for c in cols]).alias("z"))
     partials = packed.mapInArrow(_block_products, "i int, j int, value double")
     return partials.groupBy("i", "j").agg(F.sum("value").alias("value"))
 
 
-def gram_blocks(df: DataFrame, cols: Sequence[Column]) -> tuple[np.ndarray, int]:
-    """Z'Z from block products, as a NumPy matrix, and the row count."""
-    p = len(cols)
+def _collect_matrix(frame: DataFrame) -> tuple[np.ndarray, int]:
+    rows = frame.collect()
+    p = 1 + max((r["i"] for r in rows), default=-1)
     g = np.zeros((p, p))
     n = 0
-    for row in gram_blocks_frame(df, cols).collect():
+    for row in rows:
         if row["i"] < 0:
             n = int(round(row["value"]))
         else:
@@ -101,6 +105,19 @@ def gram_blocks(df: DataFrame, cols: Sequence[Column]) -> tuple[np.ndarray, int]
     return g, n
 
 
+def gram_blocks(df: DataFrame, cols: Sequence[Column]) -> tuple[np.ndarray, int]:
+    """Z'Z from block products, as a NumPy matrix, and the row count."""
+    g, n = _collect_matrix(gram_blocks_frame(df, cols))
+    if g.shape[0] == 0:
+        g = np.zeros((len(cols), len(cols)))
+    return g, n
+
+
+def gram_blocks_array(df: DataFrame, row: Column) -> tuple[np.ndarray, int]:
+    """Z'Z where each row's z is one array column (all rows the same length)."""
+    return _collect_matrix(gram_blocks_frame(df, row))
+
+
 def gram(df: DataFrame, cols: Sequence[Column], method: str = "auto") -> tuple[np.ndarray, int]:
     """Z'Z by the method that suits the width of the design."""
     if method == "auto":

@@ -79,3 +79,14 @@ SELECT count(*) AS n_lines FROM unigram_lines"""
 
 RANGE_SQL = """
 SELECT range AS id FROM range((SELECT count(*) FROM ontime_lines))"""
+
+INBOX_MEAN_DELAY_SQL = f"""
+WITH {BLOB_LINES_CTE},
+parts AS (SELECT path, line_no, string_split(line, ',') AS f FROM blob_lines),
+records AS (
+  SELECT {_typed(8, "string")} AS carrier, {_typed(1, "int")} AS month,
+         {_typed(16, "string")} AS origin, {_typed(17, "string")} AS dest,
+         {_typed(14, "double")} AS arr_delay
+  FROM parts WHERE len(f) = 29 AND f[1] <> 'Year')
+SELECT carrier, month, origin, dest, count(*) AS n_valid, avg(arr_delay) AS mean_delay
+FROM records WHERE arr_delay IS NOT NULL GROUP BY carrier, month, origin, dest"""
