@@ -21,3 +21,19 @@ jobs       command-line programs.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Send this package's functions to Python workers by value, so batch
+    operators (mapInArrow, pandas UDFs) run on executors that do not have the
+    package installed. Installing it on the cluster works equally well."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

@@ -243,19 +243,32 @@ def coordinate_descent_passes(df: DataFrame, x: Sequence[Column], y: Column, swe
     """Coordinate descent with one aggregate over ``df`` per update.
 
     ``update(j, xr, b, n)`` returns the new b_j from x_j'r (computed on the
-    data with the latest coefficients). Each sweep ends with one more pass
-    for the RMSE. Persist ``df`` first: it is read (P + 1) times per sweep.
+    data with the latest coefficients). The residual sum of squares after a
+    sweep is taken in the same pass as the next sweep's first update (both
+    use the same coefficients), so a sweep costs P passes plus one at the
+    very end. Persist ``df`` first: it is read that many times.
     """
     n = df.count()
     b = np.zeros(len(x)) if b0 is None else b0.astype(float).copy()
     history = []
+    before = b.copy()
+
+    def finish(sweep: int, rss: float) -> None:
+        history.append(Step(sweep, b.copy(), float(np.abs(b - before).sum()),
+                            float(np.sqrt(rss / n)) if n else float("nan")))
+
     for sweep in range(1, sweeps + 1):
-        before = b.copy()
         for j in range(len(b)):
-            xr = df.agg(F.sum(x[j] * residual_expr(x, y, b)).alias("s")).first()["s"] or 0.0
-            b[j] = update(j, xr, b, n)
+            r = residual_expr(x, y, b)
+            exprs = [F.sum(x[j] * r).alias("s")]
+            if j == 0 and sweep > 1:
+                exprs.append(F.sum(r * r).alias("rss"))
+            row = df.agg(*exprs).first()
+            if j == 0 and sweep > 1:
+                finish(sweep - 1, row["rss"] or 0.0)
+                before = b.copy()
+            b[j] = update(j, row["s"] or 0.0, b, n)
+    if sweeps >= 1:
         r = residual_expr(x, y, b)
-        rss = df.agg(F.sum(r * r).alias("s")).first()["s"] or 0.0
-        history.append(Step(sweep, b.copy(), float(np.abs(b - before).sum()),
-                            float(np.sqrt(rss / n)) if n else float("nan")))
+        finish(sweeps, df.agg(F.sum(r * r).alias("rss")).first()["rss"] or 0.0)
     return history

@@ -68,9 +68,12 @@ def logistic_irls(df: DataFrame, x: Sequence[Column], label: Column,
             step = np.linalg.lstsq(hess, grad, rcond=None)[0]
             b = b + step
             if np.max(np.abs(step)) < tol:
+                # The step is below tol, so X'WX at the new b equals the one
+                # just computed to within rounding: no further pass needed.
                 converged = True
                 break
-        hess, _ = _irls_pass(staged, b)
+        if not converged:
+            hess, _ = _irls_pass(staged, b)
     finally:
         staged.unpersist()
     se = np.sqrt(np.clip(np.diag(np.linalg.pinv(hess)), 0.0, None))

@@ -90,13 +90,20 @@ STRICT_RECORD_PATTERN = "^" + ",".join(
 TYPED_SCHEMA_DDL = ", ".join(f"{name} {kind}" for name, kind in ONTIME_FIELDS)
 
 
-def typed_field(parts: Column, name: str) -> Column:
-    """Field ``name`` read from a split record as its declared type."""
+def typed_field(parts: Column, name: str, checked: bool = False) -> Column:
+    """Field ``name`` read from a split record as its declared type.
+
+    With ``checked`` the line already passed :data:`STRICT_RECORD_PATTERN`,
+    so a numeric field is ``NA``, empty or a whole number and needs no
+    further pattern test.
+    """
     i = POSITION[name]
     kind = ONTIME_FIELDS[i][1]
     raw = field(parts, i)
     if kind == "string":
         return text_value(raw)
+    if checked:
+        return F.when((raw != F.lit("NA")) & (raw != F.lit("")), raw.try_cast(kind))
     if kind == "double":
         return double_value(raw)
     return int_value(raw)
@@ -124,13 +131,20 @@ def ontime_records(lines: DataFrame, value_col: str = "value",
     Returns the ``keep`` columns, ``line`` (the text less one trailing
     carriage return) and the requested ``fields`` (all 29 by default).
     Repeated lines stay as separate records.
+
+    The record test runs on the raw text (a trailing carriage return holds no
+    comma and cannot change the first field), so it is a cheap scan filter.
+    The typed fields then come out of a one-row ``inline`` generator:
+    Catalyst cannot push a later filter on a field below a generator, so a
+    filter such as ``origin = 'SFO'`` tests the parsed value instead of
+    re-splitting and re-checking the line; each line is split once.
     """
     wanted = fields or FIELD_NAMES
-    stripped = lines.select(*keep, strip_one_cr(F.col(value_col)).alias("line"))
-    recs = stripped.filter(is_record_line(F.col("line")))
-    parts = recs.select(*keep, "line", split_fields(F.col("line")).alias("_parts"))
-    return parts.select(*keep, "line",
-                        *[typed_field(F.col("_parts"), name).alias(name) for name in wanted])
+    recs = lines.filter(is_record_line(F.col(value_col)))
+    stripped = recs.select(*keep, strip_one_cr(F.col(value_col)).alias("line"))
+    parts = stripped.select(*keep, "line", split_fields(F.col("line")).alias("_parts"))
+    typed = F.struct(*[typed_field(F.col("_parts"), name).alias(name) for name in wanted])
+    return parts.select(*keep, "line", F.inline(F.array(typed)))
 
 
 def classify_lines(lines: DataFrame, value_col: str = "value",
@@ -139,6 +153,11 @@ def classify_lines(lines: DataFrame, value_col: str = "value",
     return lines.select(*keep, line_kind(strip_one_cr(F.col(value_col))).alias("kind"))
 
 
+def is_header_line(line: Column) -> Column:
+    """29 fields and field 0 is ``Year`` (on raw or stripped text alike)."""
+    return (field_count(line) == F.lit(N_FIELDS)) & line.startswith(HEADER_FIELD0 + ",")
+
+
 def typed_records(lines: DataFrame, key_cols: tuple[str, ...] = ("src_file", "line_no"),
                   value_col: str = "value") -> DataFrame:
     """Strict reading with a status for every non-header line.
@@ -146,19 +165,20 @@ def typed_records(lines: DataFrame, key_cols: tuple[str, ...] = ("src_file", "li
     ``status`` is ``record`` for lines that parse completely (their 29 typed
     fields are filled) and ``quarantine`` for every other non-header line
     (the typed fields are null and ``raw`` and ``reason`` say why). Header
-    lines are dropped. One pass, no shuffle.
+    lines are dropped. One pass, no shuffle; each line is classified and
+    split once (the typed row comes out of a generator, see
+    :func:`ontime_records`).
     """
-    line = strip_one_cr(F.col(value_col))
-    staged = lines.select(*key_cols, F.col(value_col).alias("raw"), line.alias("line"))
-    staged = staged.withColumn("kind", line_kind(F.col("line")))
-    staged = staged.filter(F.col("kind") != F.lit(KIND_HEADER))
-    staged = staged.withColumn("_parts", split_fields(F.col("line")))
+    body = lines.filter(~is_header_line(F.col(value_col)))
+    staged = body.select(*key_cols, F.col(value_col).alias("raw"),
+                         strip_one_cr(F.col(value_col)).alias("line"))
+    staged = staged.select(*key_cols, "raw", line_kind(F.col("line")).alias("kind"),
+                           split_fields(F.col("line")).alias("_parts"))
     is_rec = F.col("kind") == F.lit(KIND_RECORD)
-    typed = [F.when(is_rec, typed_field(F.col("_parts"), name)).alias(name)
-             for name in FIELD_NAMES]
-    return staged.select(
-        *key_cols, *typed,
+    row = F.struct(
+        *[F.when(is_rec, typed_field(F.col("_parts"), name, checked=True)).alias(name)
+          for name in FIELD_NAMES],
         F.when(is_rec, F.lit("record")).otherwise(F.lit("quarantine")).alias("status"),
         F.when(~is_rec, F.col("raw")).alias("raw"),
-        F.when(~is_rec, F.col("kind")).alias("reason"),
-    )
+        F.when(~is_rec, F.col("kind")).alias("reason"))
+    return staged.select(*key_cols, F.inline(F.array(row)))
