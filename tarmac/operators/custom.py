@@ -9,9 +9,11 @@
   task folds its own rows first (``mapInPandas``), then the per-task
   partials of a key are folded together. A hot key sends one partial per
   task through the shuffle, not its rows.
-* :func:`apply_by_group` - a function that needs all values of a group
-  (``applyInPandas``). Each group is processed by one task, so keep the
-  grouping fine enough that no group dominates.
+* :func:`apply_by_group` - a function that needs all values of a group.
+  Groups are co-partitioned and sorted, and the function runs on slices of
+  Arrow batches (``mapInPandas``), which avoids a per-group round trip. Each
+  group is processed by one task, so feed it pre-aggregated rows (for
+  instance distinct values with counts) when a group can be very large.
 
 Functions passed in must be picklable (module-level or closures over
 picklable values).
@@ -101,7 +103,58 @@ def fold(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
     return partial.groupBy(*keys).applyInPandas(combine, schema)
 
 
-def apply_by_group(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+def _group_starts(frame: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """Row positions where a new key begins in a frame sorted by ``keys``
+    (nulls equal to nulls)."""
+    k = frame[keys]
+    prev = k.shift()
+    same = (k.eq(prev) | (k.isna() & prev.isna())).all(axis=1).to_numpy()
+    same[0] = False
+    return np.flatnonzero(~same)
+
+
+def apply_by_group(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], dict | pd.DataFrame],
                    schema: str) -> DataFrame:
-    """Run ``fn`` on all rows of each group (a pandas DataFrame per group)."""
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    """Run ``fn`` on all rows of each group (a pandas DataFrame per group).
+
+    ``fn`` returns either a dict (one output row: the non-key columns; the
+    keys are added) or a DataFrame (any number of complete output rows).
+
+    Rows are hash-partitioned on the keys and sorted within each task, so a
+    group's rows are contiguous; each Arrow batch is cut at group boundaries
+    and ``fn`` gets a slice of it. A group that runs past the end of a batch
+    is carried into the next one, so ``fn`` always sees whole groups while
+    the per-group cost stays that of ``fn`` itself.
+    """
+    keys = list(keys)
+    arranged = df.repartition(*keys).sortWithinPartitions(*keys)
+
+    def emit(frame: pd.DataFrame, bounds: list[int]):
+        rows, frames = [], []
+        starts = bounds[:-1]
+        key_rows = frame[keys].iloc[starts].to_dict("records")
+        for (a, b), key_row in zip(zip(bounds[:-1], bounds[1:]), key_rows):
+            out = fn(frame.iloc[a:b])
+            if isinstance(out, dict):
+                rows.append({**key_row, **out})
+            else:
+                frames.append(out)
+        if rows:
+            frames.append(pd.DataFrame.from_records(rows))
+        return frames
+
+    def run(frames):
+        carry = None
+        for frame in frames:
+            if carry is not None:
+                frame = pd.concat([carry, frame], ignore_index=True)
+                carry = None
+            if frame.empty:
+                continue
+            bounds = list(_group_starts(frame, keys)) + [len(frame)]
+            yield from emit(frame, bounds[:-1])
+            carry = frame.iloc[bounds[-2]:].reset_index(drop=True)
+        if carry is not None and len(carry):
+            yield from emit(carry, [0, len(carry)])
+
+    return arranged.mapInPandas(run, schema)

@@ -66,21 +66,39 @@ def reduce_custom(spark: SparkSession, data_dir: str) -> DataFrame:
                 "carrier string, n bigint, min_delay double, max_delay double")
 
 
-def interquartile_range(group: pd.DataFrame) -> pd.DataFrame:
+def weighted_quantile(values: np.ndarray, counts: np.ndarray, q: float) -> float:
+    """Quantile with linear interpolation between order statistics (as
+    ``numpy.percentile``) of a sample given as distinct values and counts."""
+    order = np.argsort(values)
+    v, c = values[order], counts[order]
+    ends = np.cumsum(c)            # 1-based rank of each value's last copy
+    pos = (ends[-1] - 1) * q       # 0-based fractional rank
+    lo, hi = int(np.floor(pos)), int(np.ceil(pos))
+    v_lo = v[np.searchsorted(ends, lo + 1)]
+    v_hi = v[np.searchsorted(ends, hi + 1)]
+    return float(v_lo + (pos - lo) * (v_hi - v_lo))
+
+
+def interquartile_range(group: pd.DataFrame) -> dict:
     """Spread of a group's delays: third quartile minus first (linear
-    interpolation between order statistics)."""
-    q1, q3 = np.percentile(group["arr_delay"].to_numpy(dtype=float), [25, 75])
-    out = group.iloc[[0]][GROUP_KEYS].reset_index(drop=True)
-    out["n_valid"] = len(group)
-    out["iqr_delay"] = float(q3 - q1)
-    return out
+    interpolation between order statistics), from its (delay, count) pairs."""
+    values = group["arr_delay"].to_numpy(dtype=float)
+    counts = group["n"].to_numpy(dtype=np.int64)
+    spread = weighted_quantile(values, counts, 0.75) - weighted_quantile(values, counts, 0.25)
+    return {"n_valid": int(counts.sum()), "iqr_delay": spread}
 
 
 def apply_by_group_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interquartile range of arrival delay per carrier, month, origin and
-    destination: a statistic that needs a group's values all at once."""
+    destination: a statistic that needs a group's values all at once.
+
+    Delays are first counted per (group, delay) with a partial aggregate, so
+    a group reaches its task as its distinct delays with counts: even a group
+    holding a large share of all flights stays a short list.
+    """
     recs = flight_records(spark, data_dir, fields=GROUP_KEYS + ["arr_delay"])
-    valid = recs.filter(F.col("arr_delay").isNotNull()).select(*GROUP_KEYS, "arr_delay")
-    return apply_by_group(valid, GROUP_KEYS, interquartile_range,
+    counted = (recs.filter(F.col("arr_delay").isNotNull())
+               .groupBy(*GROUP_KEYS, "arr_delay").agg(F.count(F.lit(1)).alias("n")))
+    return apply_by_group(counted, GROUP_KEYS, interquartile_range,
                           "carrier string, month int, origin string, dest string, "
                           "n_valid bigint, iqr_delay double")

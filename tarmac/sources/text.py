@@ -17,6 +17,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.joins import MAX_BROADCAST_ROWS
 from tarmac.sources.tables import LINE_TABLE_SCHEMA
 
 
@@ -36,7 +37,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select("src_file", "_block", "_pid", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    numbered = raw.join(F.broadcast(offsets), ["src_file", "_block", "_pid"])
+    # One row per file slice: small, but its size is checked before it is
+    # copied to every executor.
+    offsets = offsets.persist()
+    small = offsets.count() <= MAX_BROADCAST_ROWS
+    numbered = raw.join(F.broadcast(offsets) if small else offsets,
+                        ["src_file", "_block", "_pid"])
     return numbered.select(
         "src_file",
         (F.col("_off") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"),

@@ -31,3 +31,14 @@ def test_fold_overall_and_empty(spark):
     empty = fold(df.limit(0).selectExpr("n", "v AS lo", "v AS hi"), [], ["n", "lo", "hi"],
                  cj.count_min_max, "n bigint, lo double, hi double")
     assert empty.count() == 0
+
+
+def test_weighted_quantile_matches_numpy():
+    import numpy as np
+
+    rng = np.random.default_rng(0)
+    for _ in range(50):
+        sample = rng.integers(-5, 5, size=rng.integers(1, 30)).astype(float)
+        values, counts = np.unique(sample, return_counts=True)
+        for q in (0.0, 0.25, 0.5, 0.75, 1.0):
+            assert cj.weighted_quantile(values, counts, q) == pytest.approx(np.percentile(sample, q * 100))
