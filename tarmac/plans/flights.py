@@ -9,12 +9,12 @@ not headers, repeated lines counted each time, unusable numbers null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators import aggregates as agg
 from tarmac.operators.filters import filter_contains, filter_equals
-from tarmac.operators.joins import attach_group_count, lookup
+from tarmac.operators.joins import MAX_BROADCAST_ROWS, attach_group_count, lookup
 from tarmac.plans.common import GROUP_KEYS, ROUTE_KEYS, busiest_origin, flight_records
 from tarmac.session import fresh_dir
 from tarmac.sources.tables import read_lines, read_table
@@ -233,3 +233,59 @@ def late_arrival_rate(spark: SparkSession, data_dir: str, late_after: float = 30
                              total_label={"carrier": "*ALL*"}, n_name="n_flights",
                              hit_name="n_late", share_name="late_share")
     return out.select("carrier", "is_total", "n_flights", "n_late", "late_share")
+
+
+def carrier_delay_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights with a valid delay and their mean delay per carrier, labelled
+    with the carrier's name from the lookup (null when the code is unknown).
+    The aggregate comes first, so the lookup joins one row per carrier."""
+    recs = flight_records(spark, data_dir, fields=["carrier", "arr_delay"])
+    per_carrier = (recs.filter(F.col("arr_delay").isNotNull()).groupBy("carrier")
+                   .agg(F.count(F.lit(1)).alias("n_valid"), F.avg("arr_delay").alias("mean_delay")))
+    carriers = read_table(spark, data_dir, "carriers")
+    named = lookup(per_carrier, carriers, "carrier", "code", {"description": "carrier_name"})
+    return named.select("carrier", "carrier_name", "n_valid", "mean_delay")
+
+
+def unknown_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport and carrier codes used by records but absent from the lookups,
+    with the number of records using each (kind = origin, dest or carrier).
+
+    Codes are counted first (one small aggregate per kind, in one pass), then
+    compared with the lookups, so no flight row is joined.
+    """
+    recs = flight_records(spark, data_dir, fields=["origin", "dest", "carrier"])
+    used = recs.select(F.explode(F.array(
+        F.struct(F.lit("origin").alias("kind"), F.col("origin").alias("code")),
+        F.struct(F.lit("dest").alias("kind"), F.col("dest").alias("code")),
+        F.struct(F.lit("carrier").alias("kind"), F.col("carrier").alias("code")))).alias("u"))
+    counts = (used.select("u.kind", "u.code").filter(F.col("code").isNotNull())
+              .groupBy("kind", "code").agg(F.count(F.lit(1)).alias("n_flights")))
+    airports = read_table(spark, data_dir, "airports").select(
+        F.lit("airport").alias("_table"), F.col("iata").alias("_code"))
+    carriers = read_table(spark, data_dir, "carriers").select(
+        F.lit("carrier").alias("_table"), F.col("code").alias("_code"))
+    known = airports.unionByName(carriers)
+    table = F.when(F.col("kind") == "carrier", F.lit("carrier")).otherwise(F.lit("airport"))
+    tagged = counts.withColumn("_table", table)
+    missing = tagged.join(F.broadcast(known) if known.count() <= MAX_BROADCAST_ROWS else known,
+                          (tagged["_table"] == known["_table"]) & (tagged["code"] == known["_code"]),
+                          "left_anti")
+    return missing.select("kind", "code", "n_flights")
+
+
+def cancellations_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled flights per carrier and cancellation code (null code: not
+    reported, as before 2003), with their share of the carrier's records.
+
+    One pass counts records per (carrier, cancelled, code); the carrier
+    totals are then summed over that small result.
+    """
+    recs = flight_records(spark, data_dir, fields=["carrier", "cancelled", "cancellation_code"])
+    is_cancelled = F.col("cancelled") == F.lit(1)
+    counted = (recs.groupBy("carrier", is_cancelled.alias("_c"), "cancellation_code")
+               .agg(F.count(F.lit(1)).alias("n")))
+    total = F.sum("n").over(Window.partitionBy("carrier"))
+    out = counted.withColumn("_total", total).filter(F.col("_c"))
+    return out.select("carrier", "cancellation_code", F.col("n").alias("n_cancelled"),
+                      (F.col("n") / F.col("_total")).alias("share_of_flights"))

@@ -175,3 +175,32 @@ SELECT line FROM records WHERE origin = (SELECT origin FROM busiest)"""
 
 ALL_LINES_SQL = """
 SELECT src_file, line_no, value FROM ontime_lines"""
+
+CARRIER_DELAY_NAMES_SQL = f"""
+WITH {RECORDS_CTE},
+per AS (
+  SELECT carrier, count(*) AS n_valid, avg(arr_delay) AS mean_delay
+  FROM records WHERE arr_delay IS NOT NULL GROUP BY carrier)
+SELECT p.carrier, c.description AS carrier_name, p.n_valid, p.mean_delay
+FROM per p LEFT JOIN carriers c ON c.code = p.carrier"""
+
+UNKNOWN_CODES_SQL = f"""
+WITH {RECORDS_CTE},
+used AS (
+  SELECT 'origin' AS kind, origin AS code FROM records
+  UNION ALL SELECT 'dest', dest FROM records
+  UNION ALL SELECT 'carrier', carrier FROM records)
+SELECT kind, code, count(*) AS n_flights FROM used
+WHERE code IS NOT NULL
+  AND ((kind = 'carrier' AND code NOT IN (SELECT code FROM carriers WHERE code IS NOT NULL))
+    OR (kind <> 'carrier' AND code NOT IN (SELECT iata FROM airports)))
+GROUP BY kind, code"""
+
+CANCELLATIONS_SQL = f"""
+WITH {RECORDS_CTE},
+tot AS (SELECT carrier, count(*) AS n FROM records GROUP BY carrier)
+SELECT r.carrier, r.cancellation_code, count(*) AS n_cancelled,
+       count(*) / any_value(t.n) AS share_of_flights
+FROM records r JOIN tot t ON t.carrier IS NOT DISTINCT FROM r.carrier
+WHERE r.cancelled = 1
+GROUP BY r.carrier, r.cancellation_code"""

@@ -28,6 +28,9 @@ CASES = [
     (fl.route_delay_with_airport_names, q.ROUTE_DELAY_NAMES_SQL),
     (fl.delay_cause_totals, q.DELAY_CAUSE_TOTALS_SQL),
     (fl.late_arrival_rate, q.LATE_ARRIVAL_RATE_SQL),
+    (fl.carrier_delay_with_names, q.CARRIER_DELAY_NAMES_SQL),
+    (fl.unknown_codes_report, q.UNKNOWN_CODES_SQL),
+    (fl.cancellations_by_code, q.CANCELLATIONS_SQL),
 ]
 
 
