@@ -13,7 +13,8 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 def spark():
     from tarmac.session import build_session
 
-    session = build_session("tarmac-tests", master="local[8]", shuffle_partitions=8)
+    session = build_session("tarmac-tests", master="local[8]", shuffle_partitions=8,
+                            extra_conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -32,3 +33,10 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf01(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(autouse=True, scope="module")
+def release_cached_tables(spark):
+    """Drop tables kept by a module's jobs once the module is done."""
+    yield
+    spark.catalog.clearCache()
