@@ -118,3 +118,34 @@ def test_text_lines_are_numbered_per_file(spark, sf01, tmp_path):
     want = {(r.src_file, r.line_no, r.value) for r in lines.collect()
             if (src / r.src_file).exists()}
     assert got_rows == want
+
+
+def test_bzip2_files_read_as_numbered_lines(spark, tmp_path):
+    import bz2
+
+    from tarmac.sources.text import read_text_lines
+
+    # Made-up delivered lines, one file compressed, one plain.
+    lines_a = ["Year,Month", "2001,1\r", "", "2001,2"]
+    lines_b = ["x", "y"]
+    (tmp_path / "a.csv.bz2").write_bytes(bz2.compress(("\n".join(lines_a) + "\n").encode()))
+    (tmp_path / "b.csv").write_text("\n".join(lines_b))
+    got = {(p.rsplit("/", 1)[1], n, v) for p, n, v in read_text_lines(spark, str(tmp_path)).collect()}
+    want = {("a.csv.bz2", i + 1, v) for i, v in enumerate(lines_a)} | \
+        {("b.csv", i + 1, v) for i, v in enumerate(lines_b)}
+    assert got == want
+
+
+def test_inbox_folder_files_read_whole(spark, tmp_path):
+    from tarmac.sources.blobs import read_inbox_files, whole_file_summary
+
+    inbox = tmp_path / "incoming"
+    (inbox / "2004" / "07").mkdir(parents=True)
+    # Made-up inbox drops: one with a header and CRLF endings, one empty.
+    body = "Year,x\r\n" + ",".join(["1"] * 29) + "\r\n"
+    (inbox / "2004" / "07" / "drop_1.csv").write_bytes(body.encode())
+    (inbox / "2004" / "07" / "drop_2.csv").write_bytes(b"")
+    blobs = read_inbox_files(spark, str(inbox))
+    got = {r.path: (r.n_lines, r.n_records) for r in whole_file_summary(blobs).collect()}
+    # The zero-byte drop holds no line; Spark's file scan skips it.
+    assert got == {"2004/07/drop_1.csv": (2, 1)}
