@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.filters import filter_equals
-from tarmac.operators.layout import partition_by_key, partition_profile as profile, rebalance
+from tarmac.operators.layout import (
+    ensure_parallelism,
+    partition_by_key,
+    partition_profile as profile,
+    rebalance,
+)
 from tarmac.plans.common import ROUTE_KEYS, busiest_origin, flight_records
 from tarmac.session import fresh_dir
 from tarmac.sources.blobs import blob_lines, whole_file_summary
@@ -57,8 +62,8 @@ def load_ontime_records(spark: SparkSession, data_dir: str,
     """Typed flight table from the delivered lines; bad lines quarantined
     with file, line number and raw text; headers dropped."""
     keys = ("src_file", "line_no")
-    version = load_typed(spark, read_lines(spark, data_dir), _root(spark, out_root, "ontime_typed"),
-                         keys)
+    lines = ensure_parallelism(read_lines(spark, data_dir), list(keys))
+    version = load_typed(spark, lines, _root(spark, out_root, "ontime_typed"), keys)
     return read_loaded(spark, version, keys)
 
 
@@ -66,24 +71,29 @@ def validate_ontime_lines(spark: SparkSession, data_dir: str,
                           out_root: str | None = None) -> DataFrame:
     """Per file, the number of record, header, bad-number and malformed
     lines, published as a report table."""
-    kinds = classify_lines(read_lines(spark, data_dir), keep=("src_file",))
+    lines = ensure_parallelism(read_lines(spark, data_dir), ["src_file", "line_no"])
+    kinds = classify_lines(lines, keep=("src_file",))
     report = kinds.groupBy("src_file", "kind").agg(F.count(F.lit(1)).alias("n_lines"))
     version = publish_table(report, _root(spark, out_root, "ontime_validation"))
     return spark.read.parquet(version)
 
 
+def _blobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ensure_parallelism(read_blobs(spark, data_dir), ["path"])
+
+
 def whole_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whole_file_summary(read_blobs(spark, data_dir))
+    return whole_file_summary(_blobs(spark, data_dir))
 
 
 def explode_blob_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blob_lines(read_blobs(spark, data_dir))
+    return blob_lines(_blobs(spark, data_dir))
 
 
 def load_inbox_files(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Typed flight records from the whole files of the inbox; bad lines
     quarantined with path, line number and text."""
-    lines = blob_lines(read_blobs(spark, data_dir), strip=False, name="value")
+    lines = blob_lines(_blobs(spark, data_dir), strip=False, name="value")
     keys = ("path", "line_no")
     version = load_typed(spark, lines, _root(spark, out_root, "inbox_typed"), keys)
     return read_loaded(spark, version, keys)
