@@ -16,14 +16,22 @@ import sys
 USAGE = "usage: python -m tarmac.jobs.pi_estimate <line-table> <slices> [seed]"
 
 
+def run(spark, path: str, slices: int, seed: int = 42):
+    """The (draws, hits, estimate) row for the line table at ``path``."""
+    from tarmac.plans.simulation import pi_estimate
+    from tarmac.sources.tables import LINE_TABLE_SCHEMA
+
+    lines = spark.read.schema(LINE_TABLE_SCHEMA).parquet(path)
+    return pi_estimate(lines, seed=seed, slices=slices).first()
+
+
 def main(argv: list[str] | None = None) -> int:
     args = sys.argv[1:] if argv is None else argv
     if len(args) not in (2, 3):
         print(USAGE, file=sys.stderr)
         return 2
-    path, slices_text = args[0], args[1]
     try:
-        slices = int(slices_text)
+        slices = int(args[1])
         seed = int(args[2]) if len(args) == 3 else 42
         if slices < 1:
             raise ValueError
@@ -31,14 +39,11 @@ def main(argv: list[str] | None = None) -> int:
         print(USAGE, file=sys.stderr)
         return 2
 
-    from tarmac.plans.simulation import pi_estimate
     from tarmac.session import build_session
-    from tarmac.sources.tables import LINE_TABLE_SCHEMA
 
     spark = build_session("pi-estimate")
     try:
-        lines = spark.read.schema(LINE_TABLE_SCHEMA).parquet(path)
-        row = pi_estimate(lines, seed=seed, slices=slices).first()
+        row = run(spark, args[0], slices, seed)
         print(f"draws={row['n_draws']} hits={row['hits']} pi_estimate={row['pi_estimate']}")
     finally:
         spark.stop()

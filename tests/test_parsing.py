@@ -5,19 +5,7 @@ import pytest
 from tarmac.operators import aggregates as agg
 from tarmac.sources.blobs import blob_lines, whole_file_summary
 from tarmac.sources.ontime import classify_lines, ontime_records, typed_records
-
-HEADER = ("Year,Month,DayofMonth,DayOfWeek,DepTime,CRSDepTime,ArrTime,CRSArrTime,UniqueCarrier,"
-          "FlightNum,TailNum,ActualElapsedTime,CRSElapsedTime,AirTime,ArrDelay,DepDelay,Origin,"
-          "Dest,Distance,TaxiIn,TaxiOut,Cancelled,CancellationCode,Diverted,CarrierDelay,"
-          "WeatherDelay,NASDelay,SecurityDelay,LateAircraftDelay")
-
-
-def rec(month="1", dow="4", carrier="US", delay="21", origin="SFO", dest="MCI", dist="1499"):
-    f = ["2001", month, "3", dow, "1100", "1050", "1300", "1240", carrier, "55", "N1", "120",
-         "110", "100", delay, "3", origin, dest, dist, "5", "10", "0", "", "0",
-         "NA", "NA", "NA", "NA", "NA"]
-    return ",".join(f)
-
+from tests_data import HEADER, rec
 
 # Made-up lines for the test: clean records, and each kind of dirt.
 LINES = [
