@@ -18,13 +18,15 @@ Sinks:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.plans.common import GROUP_KEYS, ROUTE_KEYS
-from tarmac.sources.blobs import blob_lines
-from tarmac.sources.ontime import ontime_records, typed_records
+from tarmac.sources.blobs import blob_lines, relative_path
+from tarmac.sources.ontime import FIELD_NAMES, ontime_records, typed_records
 from tarmac.sources.tables import BLOB_TABLE_SCHEMA, LINE_TABLE_SCHEMA
 from tarmac.sources.writers import latest_version, write_table
 
@@ -43,6 +45,21 @@ def stream_drops(spark: SparkSession, inbox: str, schema: str,
     return reader.parquet(inbox)
 
 
+def stream_inbox_files(spark: SparkSession, inbox: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame over raw text files dropped anywhere under
+    ``inbox``, one row per file in the blob layout (path relative to the
+    inbox, body, received_at = modification time), oldest first."""
+    reader = (spark.readStream.option("maxFileAge", MAX_FILE_AGE).option("latestFirst", False)
+              .option("recursiveFileLookup", True))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.text(inbox.rstrip("/"), wholetext=True)
+    return files.select(relative_path(F.col("_metadata.file_path"), inbox).alias("path"),
+                        F.col("value").alias("body"),
+                        F.col("_metadata.file_modification_time").alias("received_at"))
+
+
 def stream_blob_drops(spark: SparkSession, inbox: str, **kw) -> DataFrame:
     return stream_drops(spark, inbox, BLOB_TABLE_SCHEMA, **kw)
 
@@ -73,16 +90,12 @@ def ingest_blobs(blobs: DataFrame, table: str, checkpoint: str, available_now: b
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """Committed typed records of an ingested table (read through the sink's
     log, so files of an interrupted batch are never seen)."""
-    from tarmac.sources.ontime import FIELD_NAMES
-
     return (spark.read.parquet(table).filter(F.col("status") == F.lit("record"))
             .select("path", "line_no", *FIELD_NAMES))
 
 
 def _publish_snapshots(root: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        import uuid
-
         write_table(batch, f"{root.rstrip('/')}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}")
     return publish
 

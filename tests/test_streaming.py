@@ -70,3 +70,24 @@ def test_running_mean_delay_matches_batch(spark, sf01, tmp_path):
     assert got.count() > 0
     assert got.agg(F.sum("n_valid")).first()[0] >= loaded.filter(
         F.col("arr_delay").isNotNull()).count()
+
+
+def test_raw_inbox_files_stream_into_the_typed_table(spark, sf01, tmp_path):
+    inbox, table, ckpt = tmp_path / "inbox", str(tmp_path / "typed"), str(tmp_path / "ckpt")
+    blobs = sorted(read_blobs(spark, sf01).collect(), key=lambda r: (r.received_at, r.path))
+    half = len(blobs) // 2
+
+    def drop(rows):
+        for r in rows:
+            target = inbox / r.path
+            target.parent.mkdir(parents=True, exist_ok=True)
+            target.write_bytes(r.body.encode())
+
+    drop(blobs[:half])
+    st.ingest_blobs(st.stream_inbox_files(spark, str(inbox)), table, ckpt).awaitTermination()
+    drop(blobs[half:])
+    st.ingest_blobs(st.stream_inbox_files(spark, str(inbox), max_files_per_trigger=1),
+                    table, ckpt).awaitTermination()
+    got = st.read_ingested(spark, table)
+    want = files.load_inbox_files(spark, sf01, out_root=str(tmp_path / "batch"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
