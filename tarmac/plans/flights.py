@@ -289,3 +289,31 @@ def cancellations_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     out = counted.withColumn("_total", total).filter(F.col("_c"))
     return out.select("carrier", "cancellation_code", F.col("n").alias("n_cancelled"),
                       (F.col("n") / F.col("_total")).alias("share_of_flights"))
+
+
+def delay_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights with a valid delay and their mean arrival delay per scheduled
+    departure hour (local hhmm / 100; 2400 counts as hour 0). Times outside
+    0..2400 are left out."""
+    recs = flight_records(spark, data_dir, fields=["crs_dep_time", "arr_delay"])
+    valid = recs.filter(F.col("arr_delay").isNotNull() & F.col("crs_dep_time").between(0, 2400))
+    hour = (F.floor(F.col("crs_dep_time") / 100) % 24).cast("int")
+    return (valid.groupBy(hour.alias("dep_hour"))
+            .agg(F.count(F.lit(1)).alias("n_valid"), F.avg("arr_delay").alias("mean_delay")))
+
+
+def taxi_times_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport: mean taxi-out minutes of its departures and mean taxi-in
+    minutes of its arrivals, with their counts, in one pass (each record
+    contributes its origin's taxi-out and its destination's taxi-in)."""
+    recs = flight_records(spark, data_dir, fields=["origin", "dest", "taxi_in", "taxi_out"])
+    legs = recs.select(F.explode(F.array(
+        F.struct(F.col("origin").alias("airport"), F.col("taxi_out").alias("out_min"),
+                 F.lit(None).cast("int").alias("in_min")),
+        F.struct(F.col("dest").alias("airport"), F.lit(None).cast("int").alias("out_min"),
+                 F.col("taxi_in").alias("in_min")))).alias("leg")).select("leg.*")
+    legs = legs.filter(F.col("airport").isNotNull() &
+                       (F.col("out_min").isNotNull() | F.col("in_min").isNotNull()))
+    return (legs.groupBy("airport")
+            .agg(F.count("out_min").alias("n_taxi_out"), F.avg("out_min").alias("mean_taxi_out"),
+                 F.count("in_min").alias("n_taxi_in"), F.avg("in_min").alias("mean_taxi_in")))

@@ -204,3 +204,20 @@ SELECT r.carrier, r.cancellation_code, count(*) AS n_cancelled,
 FROM records r JOIN tot t ON t.carrier IS NOT DISTINCT FROM r.carrier
 WHERE r.cancelled = 1
 GROUP BY r.carrier, r.cancellation_code"""
+
+DELAY_BY_HOUR_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT CAST(floor(crs_dep_time / 100) % 24 AS INTEGER) AS dep_hour, count(*) AS n_valid,
+       avg(arr_delay) AS mean_delay
+FROM records WHERE arr_delay IS NOT NULL AND crs_dep_time BETWEEN 0 AND 2400
+GROUP BY 1"""
+
+TAXI_TIMES_SQL = f"""
+WITH {RECORDS_CTE},
+legs AS (
+  SELECT origin AS airport, taxi_out AS out_min, NULL::INTEGER AS in_min FROM records
+  UNION ALL SELECT dest, NULL::INTEGER, taxi_in FROM records)
+SELECT airport, count(out_min) AS n_taxi_out, avg(out_min) AS mean_taxi_out,
+       count(in_min) AS n_taxi_in, avg(in_min) AS mean_taxi_in
+FROM legs WHERE airport IS NOT NULL AND (out_min IS NOT NULL OR in_min IS NOT NULL)
+GROUP BY airport"""

@@ -31,6 +31,8 @@ CASES = [
     (fl.carrier_delay_with_names, q.CARRIER_DELAY_NAMES_SQL),
     (fl.unknown_codes_report, q.UNKNOWN_CODES_SQL),
     (fl.cancellations_by_code, q.CANCELLATIONS_SQL),
+    (fl.delay_by_departure_hour, q.DELAY_BY_HOUR_SQL),
+    (fl.taxi_times_by_airport, q.TAXI_TIMES_SQL),
 ]
 
 
