@@ -9,15 +9,15 @@ SELECT src_file, line_no, arr_delay, distance,
          AS delay_per_100_miles
 FROM records"""
 
+_Z = ["1.0", "distance / 1000", "(day_of_week = 2)::DOUBLE", "(day_of_week = 3)::DOUBLE",
+      "(day_of_week = 4)::DOUBLE", "(day_of_week = 5)::DOUBLE", "(day_of_week = 6)::DOUBLE",
+      "(day_of_week = 7)::DOUBLE", "arr_delay"]
+
 BLOCK_CROSS_PRODUCTS_SQL = f"""
-WITH {SCREENED_CTE},
-z AS (
-  SELECT [1.0, distance / 1000, (day_of_week = 2)::DOUBLE, (day_of_week = 3)::DOUBLE,
-          (day_of_week = 4)::DOUBLE, (day_of_week = 5)::DOUBLE, (day_of_week = 6)::DOUBLE,
-          (day_of_week = 7)::DOUBLE, arr_delay] AS z
-  FROM screened)
-SELECT CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j, sum(z[i + 1] * z[j + 1]) AS value
-FROM z, range(0, 9) a(i), range(0, 9) b(j) GROUP BY i, j"""
+WITH {SCREENED_CTE}
+""" + "\nUNION ALL ".join(
+    f"SELECT {i} AS i, {j} AS j, sum(({_Z[i]}) * ({_Z[j]})) AS value FROM screened"
+    for i in range(9) for j in range(9))
 
 CARRIER_DELAY_RANGE_SQL = f"""
 WITH {RECORDS_CTE}

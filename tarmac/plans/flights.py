@@ -124,13 +124,13 @@ def mask_invalid_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_contains_filter(spark: SparkSession, data_dir: str,
                            s: str | None = None) -> DataFrame:
-    """Record lines whose origin contains ``s`` (default: the first two
-    letters of the busiest origin)."""
+    """Record lines whose origin contains ``s`` (default: the busiest
+    origin's code, which also finds padded or decorated spellings of it)."""
     recs = flight_records(spark, data_dir, fields=["origin"])
     if s is None:
-        s = (busiest_origin(recs) or "")[:2]
+        s = busiest_origin(recs)
         if not s:
-            return recs.select("src_file", "line_no", "value").limit(0)
+            return recs.filter(F.lit(False)).select("src_file", "line_no", "value")
     return filter_contains(recs, "origin", s).select("src_file", "line_no", "value")
 
 

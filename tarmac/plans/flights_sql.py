@@ -107,7 +107,7 @@ SELECT src_file, line_no, value FROM records WHERE origin = (SELECT origin FROM
 ORIGIN_CONTAINS_SQL = f"""
 WITH {BUSIEST_CTE}
 SELECT src_file, line_no, value FROM records
-WHERE contains(origin, (SELECT substr(origin, 1, 2) FROM busiest))"""
+WHERE contains(origin, (SELECT origin FROM busiest))"""
 
 DEPARTURES_JOIN_SQL = f"""
 WITH {RECORDS_CTE}

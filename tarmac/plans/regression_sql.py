@@ -39,19 +39,22 @@ DESIGN_ROWS_SQL = f"""
 WITH {DESIGN_CTE}
 SELECT src_file, line_no, [x0, x1, x2, x3, x4, x5, x6, x7] AS x, y FROM design"""
 
+_Z = ["x0", "x1", "x2", "x3", "x4", "x5", "x6", "x7", "y"]
+
+
+def _products(rows: int, cols: int) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT {i} AS i, {j} AS j, coalesce(sum({_Z[i]} * {_Z[j]}), 0) AS value FROM design"
+        for i in range(rows) for j in range(cols))
+
+
 GRAM_ROWS_SQL = f"""
-WITH {DESIGN_CTE},
-z AS (SELECT [x0, x1, x2, x3, x4, x5, x6, x7, y] AS z FROM design)
-SELECT CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j,
-       coalesce(sum(z[i + 1] * z[j + 1]), 0) AS value
-FROM range(0, 8) a(i) CROSS JOIN range(0, 9) b(j) LEFT JOIN z ON true GROUP BY i, j"""
+WITH {DESIGN_CTE}
+{_products(8, 9)}"""
 
 GRAM_BLOCKS_SQL = f"""
-WITH {DESIGN_CTE},
-z AS (SELECT [x0, x1, x2, x3, x4, x5, x6, x7, y] AS z FROM design)
-SELECT CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j,
-       coalesce(sum(z[i + 1] * z[j + 1]), 0) AS value
-FROM range(0, 9) a(i) CROSS JOIN range(0, 9) b(j) LEFT JOIN z ON true GROUP BY i, j"""
+WITH {DESIGN_CTE}
+{_products(9, 9)}"""
 
 # Least squares with one numeric predictor and one factor has a closed form:
 # a common slope from within-weekday moments, then one intercept per weekday.
@@ -62,7 +65,7 @@ g AS (
          regr_sxy(arr_delay, distance / 1000) AS sxy, regr_sxx(arr_delay, distance / 1000) AS sxx
   FROM screened GROUP BY 1),
 s AS (SELECT sum(sxy) / sum(sxx) AS slope FROM g),
-a AS (SELECT d, my - slope * mx AS a FROM g, s)
+a AS (SELECT d, my - (SELECT slope FROM s) * mx AS a FROM g)
 SELECT 'intercept' AS term, a AS estimate FROM a WHERE d = 1
 UNION ALL SELECT 'distance', slope FROM s
 UNION ALL SELECT 'weekday_' || d, a - (SELECT a FROM a WHERE d = 1) FROM a WHERE d > 1"""
@@ -70,13 +73,13 @@ UNION ALL SELECT 'weekday_' || d, a - (SELECT a FROM a WHERE d = 1) FROM a WHERE
 STANDARDIZED_ROWS_SQL = f"""
 WITH {DESIGN_CTE},
 stats AS (
-  SELECT {", ".join(f"avg(x{k}) AS m{k}, stddev_pop(x{k}) AS s{k}" for k in range(1, 8))}
+  SELECT *, {", ".join(f"avg(x{k}) OVER () AS m{k}, stddev_pop(x{k}) OVER () AS s{k}" for k in range(1, 8))}
   FROM design)
 SELECT src_file, line_no,
        [{", ".join(f"CASE WHEN s{k} > 0 THEN (x{k} - m{k}) / s{k} ELSE 0 END" for k in range(1, 8))}]
          AS z,
        y
-FROM design, stats"""
+FROM stats"""
 
 COLUMN_MEANS_SQL = f"""
 WITH {DESIGN_CTE}
