@@ -48,6 +48,7 @@ def text_value(raw: Column) -> Column:
 
 
 def is_whole_number(raw: Column) -> Column:
+    """Digits with an optional leading minus sign, and nothing else."""
     return raw.rlike(WHOLE_NUMBER)
 
 
@@ -62,6 +63,7 @@ def int_value(raw: Column) -> Column:
 
 
 def long_value(raw: Column) -> Column:
+    """A whole number as bigint; anything else gives null."""
     return F.when(is_whole_number(raw), raw.try_cast("bigint"))
 
 

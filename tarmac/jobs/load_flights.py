@@ -41,6 +41,7 @@ def run(spark: SparkSession, source: str, out_root: str) -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command-line entry: check the arguments, run the load, print the result."""
     args = sys.argv[1:] if argv is None else argv
     if len(args) != 2:
         print(USAGE, file=sys.stderr)

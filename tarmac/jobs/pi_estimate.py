@@ -26,6 +26,7 @@ def run(spark, path: str, slices: int, seed: int = 42):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command-line entry: check the arguments, run the estimate, print it."""
     args = sys.argv[1:] if argv is None else argv
     if len(args) not in (2, 3):
         print(USAGE, file=sys.stderr)

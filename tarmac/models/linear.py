@@ -57,6 +57,7 @@ class GramStats:
 
 
 def soft_threshold(v: float, g: float) -> float:
+    """S(v, g) = sign(v) * max(|v| - g, 0)."""
     return float(np.sign(v) * max(abs(v) - g, 0.0))
 
 
@@ -132,6 +133,7 @@ def gradient_descent(stats: GramStats, steps: int = 299, rate: float = 0.4,
 
 @dataclass
 class ConvergedFit:
+    """Coefficients of a fit run to convergence, with its loss after each sweep."""
     b: np.ndarray
     iterations: int
     converged: bool

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 @dataclass
 class LogisticFit:
+    """Logistic coefficients, their standard errors and the IRLS steps used."""
     b: np.ndarray
     std_error: np.ndarray
     iterations: int

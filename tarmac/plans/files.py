@@ -83,10 +83,12 @@ def _blobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: arrival time, number of lines and of record lines."""
     return whole_file_summary(_blobs(spark, data_dir))
 
 
 def explode_blob_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every delivered file, numbered from 1 in file order."""
     return blob_lines(_blobs(spark, data_dir))
 
 

@@ -62,17 +62,21 @@ def peek_route_counts(spark: SparkSession, data_dir: str, n: int = 2) -> DataFra
 
 
 def delay_sum_count_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum and number of valid arrival delays per carrier, month, origin and
+    destination."""
     recs = flight_records(spark, data_dir, fields=GROUP_KEYS + ["arr_delay"])
     return agg.group_sum_count(recs, GROUP_KEYS, "arr_delay",
                                sum_name="sum_delay", count_name="n_valid")
 
 
 def mean_delay_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay per carrier, month, origin and destination."""
     recs = flight_records(spark, data_dir, fields=GROUP_KEYS + ["arr_delay"])
     return agg.group_mean(recs, GROUP_KEYS, "arr_delay", name="mean_delay")
 
 
 def median_delay_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median arrival delay per carrier, month, origin and destination."""
     recs = flight_records(spark, data_dir, fields=GROUP_KEYS + ["arr_delay"])
     return agg.group_median(recs, GROUP_KEYS, "arr_delay", name="median_delay")
 
@@ -94,23 +98,29 @@ def delay_summary_by_group(spark: SparkSession, data_dir: str,
 
 
 def count_delay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of carrier, month, origin and destination groups with a valid
+    delay."""
     recs = flight_records(spark, data_dir, fields=GROUP_KEYS + ["arr_delay"])
     return agg.count_groups(recs, GROUP_KEYS, value="arr_delay")
 
 
 def delay_values_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All valid delays of each group as one ascending list, repeats kept."""
     recs = flight_records(spark, data_dir, fields=GROUP_KEYS + ["arr_delay"])
     return agg.group_sorted_values(recs, GROUP_KEYS, "arr_delay", name="delays")
 
 
 def approx_median_delay_by_group(spark: SparkSession, data_dir: str,
                                  accuracy: int = 10000) -> DataFrame:
+    """Exact count and approximate median delay per group (rank error about
+    1 / accuracy), with a fixed-size sketch per group."""
     recs = flight_records(spark, data_dir, fields=GROUP_KEYS + ["arr_delay"])
     return agg.group_approx_median(recs, GROUP_KEYS, "arr_delay", accuracy=accuracy,
                                    count_name="n_valid", name="approx_median")
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct (origin, dest) routes."""
     recs = flight_records(spark, data_dir, fields=ROUTE_KEYS)
     return agg.approx_distinct(recs, ROUTE_KEYS, name="approx_routes")
 

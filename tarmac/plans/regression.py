@@ -89,12 +89,14 @@ def gram_matrix_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ols_normal_equations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares coefficients of the delay model, from one Gram pass."""
     b = ols(delay_stats(spark, data_dir))
     return _terms_frame(spark, [(t, float(v)) for t, v in zip(TERMS, b)],
                         "term string, estimate double")
 
 
 def ols_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares coefficients and their standard errors."""
     stats = delay_stats(spark, data_dir)
     b = ols(stats)
     se = standard_errors(stats, b)
@@ -103,11 +105,15 @@ def ols_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ols_coordinate_descent(spark: SparkSession, data_dir: str, sweeps: int = 99) -> DataFrame:
+    """Coefficients, total change and RMSE after each of ``sweeps`` cyclic
+    coordinate sweeps, run on the Gram matrix."""
     return _history_frame(spark, coordinate_descent(delay_stats(spark, data_dir), sweeps), TERMS)
 
 
 def ols_gradient_descent(spark: SparkSession, data_dir: str, steps: int = 299,
                          rate: float = 0.4) -> DataFrame:
+    """Coefficients, total change and RMSE after each full-batch gradient
+    step, run on the Gram matrix."""
     return _history_frame(spark, gradient_descent(delay_stats(spark, data_dir), steps, rate),
                           TERMS)
 
@@ -120,6 +126,8 @@ def fit_until_converged_result(spark: SparkSession, data_dir: str, tol: float =
 
 def fit_until_converged(spark: SparkSession, data_dir: str, tol: float = 1e-10,
                         max_iter: int = 10000) -> DataFrame:
+    """Coefficients of the delay model fitted until a sweep changes them by
+    less than ``tol``, with the number of sweeps and whether it converged."""
     fit = fit_until_converged_result(spark, data_dir, tol, max_iter)
     return _terms_frame(spark, [(t, float(v), fit.iterations, fit.converged)
                                 for t, v in zip(TERMS, fit.b)],

@@ -14,10 +14,12 @@ BLOB_TABLE_SCHEMA = "path string, body string, received_at timestamp"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any table of the folder, as stored."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -61,10 +61,12 @@ def stream_inbox_files(spark: SparkSession, inbox: str,
 
 
 def stream_blob_drops(spark: SparkSession, inbox: str, **kw) -> DataFrame:
+    """A stream of whole-file rows (path, body, received_at) from Parquet drops."""
     return stream_drops(spark, inbox, BLOB_TABLE_SCHEMA, **kw)
 
 
 def stream_line_drops(spark: SparkSession, inbox: str, **kw) -> DataFrame:
+    """A stream of line rows (src_file, line_no, value) from Parquet drops."""
     return stream_drops(spark, inbox, LINE_TABLE_SCHEMA, **kw)
 
 
