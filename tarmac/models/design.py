@@ -89,7 +89,7 @@ def design_column_means(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(t).alias("term"), F.col(c).alias("total")) for t, c in zip(labels, names)
     ])).alias("s"))
     return stacked.select("s.term", F.coalesce("s.total", F.lit(0.0)).alias("total"),
-                          (F.col("s.total") / F.col("n")).alias("mean"))
+                          F.try_divide(F.col("s.total"), F.col("n")).alias("mean"))
 
 
 def design_column_sum_squares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,4 +130,4 @@ def global_delay_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     scr = screened_rows(spark, data_dir)
     out = scr.agg(F.count(F.lit(1)).alias("n"), F.sum(RESPONSE).alias("sum_delay"))
     return out.select("n", F.coalesce("sum_delay", F.lit(0.0)).alias("sum_delay"),
-                      (F.col("sum_delay") / F.col("n")).alias("mean_delay"))
+                      F.try_divide(F.col("sum_delay"), F.col("n")).alias("mean_delay"))

@@ -114,6 +114,8 @@ def gradient_descent(stats: GramStats, steps: int = 299, rate: float = 0.4,
     coefficients at 0, assuming column 0 is the intercept.
     """
     g, h, n = stats.xtx, stats.xty, stats.n
+    if n == 0:
+        return []
     if b0 is None:
         b = np.zeros(len(h))
         b[0] = h[0] / n if n else 0.0
@@ -183,6 +185,8 @@ def elastic_net_sweeps(zz: np.ndarray, zy: np.ndarray, yy: float, n: int,
     The update assumes standardised columns: b_j = S(z_j'r / n + b_j,
     lambda * alpha) / (1 + lambda * (1 - alpha)).
     """
+    if n == 0:
+        return []
     b = np.zeros(len(zy)) if b0 is None else b0.astype(float).copy()
     stats = GramStats(zz, zy, yy, n)
     gamma, shrink = lam * alpha, 1.0 + lam * (1.0 - alpha)
@@ -251,6 +255,8 @@ def coordinate_descent_passes(df: DataFrame, x: Sequence[Column], y: Column, swe
     very end. Persist ``df`` first: it is read that many times.
     """
     n = df.count()
+    if n == 0:
+        return []
     b = np.zeros(len(x)) if b0 is None else b0.astype(float).copy()
     history = []
     before = b.copy()

@@ -149,7 +149,7 @@ def predicate_rate(df: DataFrame, predicate: Column, keys: Sequence[str] = (),
             *[F.when(is_total, F.lit(total_label[k])).otherwise(F.col(k)).alias(k)
               for k in keys],
             is_total.alias("is_total"), n_name, hit_name)
-    return out.withColumn(share_name, F.col(hit_name) / F.col(n_name))
+    return out.withColumn(share_name, F.try_divide(F.col(hit_name), F.col(n_name)))
 
 
 def column_sums_array(df: DataFrame, keys: Sequence[str], cols: Sequence[str],

@@ -22,7 +22,7 @@ from tarmac.operators.layout import (
 from tarmac.plans.common import ROUTE_KEYS, busiest_origin, flight_records
 from tarmac.session import fresh_dir
 from tarmac.sources.blobs import blob_lines, whole_file_summary
-from tarmac.sources.ontime import FIELD_NAMES, classify_lines, typed_records
+from tarmac.sources.ontime import FIELD_NAMES, TYPED_SCHEMA_DDL, classify_lines, typed_records
 from tarmac.sources.tables import read_blobs, read_lines, table_path
 from tarmac.sources.text import read_uri_lines
 from tarmac.sources.writers import (
@@ -47,14 +47,22 @@ def load_typed(spark: SparkSession, lines: DataFrame, root: str,
     return publish_table(typed_records(lines, key_cols=key_cols), root, partition_by=["status"])
 
 
+def _loaded(spark: SparkSession, version: str, key_cols: tuple[str, ...], status: str) -> DataFrame:
+    # An explicit schema keeps an empty load readable; the status filter
+    # prunes to one partition folder.
+    keys = ", ".join(f"{k} {'bigint' if k == 'line_no' else 'string'}" for k in key_cols)
+    schema = f"{keys}, {TYPED_SCHEMA_DDL}, raw string, reason string, status string"
+    return spark.read.schema(schema).parquet(version).filter(F.col("status") == F.lit(status))
+
+
 def read_loaded(spark: SparkSession, version: str, key_cols: tuple[str, ...]) -> DataFrame:
     """The typed records of a loaded version."""
-    return spark.read.parquet(f"{version}/status=record").select(*key_cols, *FIELD_NAMES)
+    return _loaded(spark, version, key_cols, "record").select(*key_cols, *FIELD_NAMES)
 
 
 def read_quarantine(spark: SparkSession, version: str, key_cols: tuple[str, ...]) -> DataFrame:
     """The quarantined lines of a loaded version, with their reason."""
-    return spark.read.parquet(f"{version}/status=quarantine").select(*key_cols, "raw", "reason")
+    return _loaded(spark, version, key_cols, "quarantine").select(*key_cols, "raw", "reason")
 
 
 def load_ontime_records(spark: SparkSession, data_dir: str,

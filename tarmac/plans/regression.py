@@ -193,7 +193,7 @@ def squared_loss(spark: SparkSession, data_dir: str, b: Sequence[float] | None =
     scr = screened_rows(spark, data_dir).select(r.alias("r"))
     out = scr.agg(F.count(F.lit(1)).alias("n"),
                   F.coalesce(F.sum(F.col("r") * F.col("r")), F.lit(0.0)).alias("rss"))
-    return out.select("n", "rss", F.sqrt(F.col("rss") / F.col("n")).alias("rmse"))
+    return out.select("n", "rss", F.sqrt(F.try_divide(F.col("rss"), F.col("n"))).alias("rmse"))
 
 
 def loss_gradient(spark: SparkSession, data_dir: str, b: Sequence[float] | None = None) -> DataFrame:
@@ -252,6 +252,9 @@ def standardized_covariances(zz: np.ndarray, n: int) -> tuple[np.ndarray, np.nda
 def _delay_covariances(spark: SparkSession, data_dir: str):
     scr = screened_rows(spark, data_dir)
     zz, n = gram_native(scr, design_columns() + [_y()])
+    if n == 0:
+        k = zz.shape[0] - 2
+        return np.zeros((k, k)), np.zeros(k), 0.0, 0
     return (*standardized_covariances(zz, n), n)
 
 
@@ -303,6 +306,8 @@ def elastic_net_path(spark: SparkSession, data_dir: str,
     if list(penalties) != sorted(penalties, reverse=True):
         raise ValueError("penalties must be decreasing")
     czz, czy, _, n = _delay_covariances(spark, data_dir)
+    if n == 0:
+        return _terms_frame(spark, [], "penalty double, term string, estimate double")
     rows = [(lam, t, float(v)) for lam, b in enet_path(czz, czy, n, penalties, alpha)
             for t, v in zip(ENET_TERMS, b)]
     return _terms_frame(spark, rows, "penalty double, term string, estimate double")

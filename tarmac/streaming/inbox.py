@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.plans.common import GROUP_KEYS, ROUTE_KEYS
 from tarmac.sources.blobs import blob_lines, relative_path
-from tarmac.sources.ontime import FIELD_NAMES, ontime_records, typed_records
+from tarmac.sources.ontime import FIELD_NAMES, TYPED_SCHEMA_DDL, ontime_records, typed_records
 from tarmac.sources.tables import BLOB_TABLE_SCHEMA, LINE_TABLE_SCHEMA
 from tarmac.sources.writers import latest_version, write_table
 
@@ -92,7 +92,8 @@ def ingest_blobs(blobs: DataFrame, table: str, checkpoint: str, available_now: b
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """Committed typed records of an ingested table (read through the sink's
     log, so files of an interrupted batch are never seen)."""
-    return (spark.read.parquet(table).filter(F.col("status") == F.lit("record"))
+    schema = f"path string, line_no bigint, {TYPED_SCHEMA_DDL}, raw string, reason string, status string"
+    return (spark.read.schema(schema).parquet(table).filter(F.col("status") == F.lit("record"))
             .select("path", "line_no", *FIELD_NAMES))
 
 
