@@ -1,8 +1,9 @@
 """Logistic regression by iteratively reweighted least squares.
 
-Each iteration is one aggregate that returns X'WX and X'(y - p) at the
-current coefficients (P(P+1)/2 + P native sums); the P x P solve happens on
-the driver. Rows may carry a frequency weight, so a table can first be
+Each iteration is one pass that returns X'WX and X'(y - p) at the current
+coefficients: every task reduces its Arrow batches to those P^2 + P numbers
+with NumPy, and the partial sums are added by (i, j). The P x P solve
+happens on the driver. Rows may carry a frequency weight, so a table can first be
 compressed to its distinct (predictors, label) combinations: for the delay
 model that is a few thousand rows however many flights there are.
 """
@@ -27,27 +28,54 @@ class LogisticFit:
     converged: bool
 
 
+def _irls_partials(b: np.ndarray):
+    """Per task: X'WX and X'(y - p) at ``b``, accumulated over Arrow batches
+    and emitted as (i, j, value) rows (j = -1 for the gradient)."""
+    p = len(b)
+
+    def run(batches):
+        import pyarrow as pa
+
+        hess = np.zeros((p, p))
+        grad = np.zeros(p)
+        seen = False
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            seen = True
+            cols = [batch.column(k).to_numpy(zero_copy_only=False).astype(np.float64)
+                    for k in range(p + 2)]
+            x = np.column_stack(cols[:p])
+            y, w = cols[p], cols[p + 1]
+            prob = 1.0 / (1.0 + np.exp(-(x @ b)))
+            hess += (x * (w * prob * (1.0 - prob))[:, None]).T @ x
+            grad += x.T @ (w * (y - prob))
+        if not seen:
+            return
+        ii, jj = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([ii.ravel(), np.arange(p)]), type=pa.int32()),
+             pa.array(np.concatenate([jj.ravel(), np.full(p, -1)]), type=pa.int32()),
+             pa.array(np.concatenate([hess.ravel(), grad]), type=pa.float64())],
+            names=["i", "j", "value"])
+    return run
+
+
 def _irls_pass(df: DataFrame, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass: the Hessian X'WX and the score X'(y - p) at ``b``. Each task
+    reduces its rows to P^2 + P numbers in NumPy; only those are shuffled.
+    The plan is the same at every step (b travels with the function), so no
+    code is generated anew per iteration."""
     p = len(b)
-    eta = None
-    for i in range(p):
-        term = F.col(f"_x{i}") * F.lit(float(b[i]))
-        eta = term if eta is None else eta + term
-    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-    staged = df.select("*", prob.alias("_p"))
-    w = F.col("_w") * F.col("_p") * (F.lit(1.0) - F.col("_p"))
-    exprs = []
-    for i in range(p):
-        for j in range(i, p):
-            exprs.append(F.sum(w * F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"h{i}_{j}"))
-        exprs.append(F.sum(F.col("_w") * F.col(f"_x{i}") * (F.col("_y") - F.col("_p"))).alias(f"g{i}"))
-    row = staged.agg(*exprs).first()
+    sums = (df.mapInArrow(_irls_partials(b), "i int, j int, value double")
+            .groupBy("i", "j").agg(F.sum("value").alias("value")).collect())
     hess = np.zeros((p, p))
     grad = np.zeros(p)
-    for i in range(p):
-        grad[i] = row[f"g{i}"] or 0.0
-        for j in range(i, p):
-            hess[i, j] = hess[j, i] = row[f"h{i}_{j}"] or 0.0
+    for row in sums:
+        if row["j"] < 0:
+            grad[row["i"]] = row["value"]
+        else:
+            hess[row["i"], row["j"]] = row["value"]
     return hess, grad
 
 
