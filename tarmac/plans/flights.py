@@ -327,3 +327,18 @@ def taxi_times_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     return (legs.groupBy("airport")
             .agg(F.count("out_min").alias("n_taxi_out"), F.avg("out_min").alias("mean_taxi_out"),
                  F.count("in_min").alias("n_taxi_in"), F.avg("in_min").alias("mean_taxi_in")))
+
+
+def delay_cause_shares_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and month, among records reporting all five delay causes: the
+    number of such records and each cause's share of their total cause
+    minutes (null when the total is 0)."""
+    recs = flight_records(spark, data_dir, fields=["year", "month"] + CAUSE_FIELDS)
+    full = recs.dropna(subset=CAUSE_FIELDS)
+    sums = full.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        *[F.sum(c).cast("double").alias(c) for c in CAUSE_FIELDS])
+    total = sum((F.col(c) for c in CAUSE_FIELDS[1:]), F.col(CAUSE_FIELDS[0]))
+    shares = [F.try_divide(F.col(c), F.when(total != 0, total)).alias(c.replace("_delay", "_share"))
+              for c in CAUSE_FIELDS]
+    return sums.select("year", "month", "n_flights", *shares)

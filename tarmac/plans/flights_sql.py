@@ -221,3 +221,22 @@ SELECT airport, count(out_min) AS n_taxi_out, avg(out_min) AS mean_taxi_out,
        count(in_min) AS n_taxi_in, avg(in_min) AS mean_taxi_in
 FROM legs WHERE airport IS NOT NULL AND (out_min IS NOT NULL OR in_min IS NOT NULL)
 GROUP BY airport"""
+
+CAUSE_SHARES_SQL = f"""
+WITH {RECORDS_CTE},
+s AS (
+  SELECT year, month, count(*) AS n_flights,
+         sum(carrier_delay)::DOUBLE AS c, sum(weather_delay)::DOUBLE AS w,
+         sum(nas_delay)::DOUBLE AS a, sum(security_delay)::DOUBLE AS s,
+         sum(late_aircraft_delay)::DOUBLE AS l
+  FROM records
+  WHERE carrier_delay IS NOT NULL AND weather_delay IS NOT NULL AND nas_delay IS NOT NULL
+    AND security_delay IS NOT NULL AND late_aircraft_delay IS NOT NULL
+  GROUP BY year, month)
+SELECT year, month, n_flights,
+       c / nullif(c + w + a + s + l, 0) AS carrier_share,
+       w / nullif(c + w + a + s + l, 0) AS weather_share,
+       a / nullif(c + w + a + s + l, 0) AS nas_share,
+       s / nullif(c + w + a + s + l, 0) AS security_share,
+       l / nullif(c + w + a + s + l, 0) AS late_aircraft_share
+FROM s"""

@@ -33,6 +33,7 @@ CASES = [
     (fl.cancellations_by_code, q.CANCELLATIONS_SQL),
     (fl.delay_by_departure_hour, q.DELAY_BY_HOUR_SQL),
     (fl.taxi_times_by_airport, q.TAXI_TIMES_SQL),
+    (fl.delay_cause_shares_by_month, q.CAUSE_SHARES_SQL),
 ]
 
 
