@@ -245,7 +245,8 @@ def residual_expr(x: Sequence[Column], y: Column, b: np.ndarray) -> Column:
 
 
 def coordinate_descent_passes(df: DataFrame, x: Sequence[Column], y: Column, sweeps: int,
-                              update, b0: np.ndarray | None = None) -> list[Step]:
+                              update, b0: np.ndarray | None = None,
+                              weight: Column | None = None, y2: Column | None = None) -> list[Step]:
     """Coordinate descent with one aggregate over ``df`` per update.
 
     ``update(j, xr, b, n)`` returns the new b_j from x_j'r (computed on the
@@ -253,30 +254,50 @@ def coordinate_descent_passes(df: DataFrame, x: Sequence[Column], y: Column, swe
     sweep is taken in the same pass as the next sweep's first update (both
     use the same coefficients), so a sweep costs P passes plus one at the
     very end. Persist ``df`` first: it is read that many times.
+
+    Rows may stand for groups of identical design rows: ``weight`` is the
+    group size, ``y`` the sum of the responses and ``y2`` the sum of their
+    squares. The passes then read one row per distinct design row.
     """
-    n = df.count()
+    if weight is None:
+        n = df.count()
+    else:
+        n = int(df.agg(F.sum(weight).alias("n")).first()["n"] or 0)
     if n == 0:
         return []
     b = np.zeros(len(x)) if b0 is None else b0.astype(float).copy()
     history = []
     before = b.copy()
 
-    def finish(sweep: int, rss: float) -> None:
+    def fitted(coef):
+        return y - residual_expr(x, y, coef)
+
+    def score(j, coef):
+        if weight is None:
+            return F.sum(x[j] * residual_expr(x, y, coef))
+        return F.sum(x[j] * (y - weight * fitted(coef)))
+
+    def rss(coef):
+        if weight is None:
+            r = residual_expr(x, y, coef)
+            return F.sum(r * r)
+        f = fitted(coef)
+        return F.sum(y2 - F.lit(2.0) * f * y + weight * f * f)
+
+    def finish(sweep: int, total: float) -> None:
         history.append(Step(sweep, b.copy(), float(np.abs(b - before).sum()),
-                            float(np.sqrt(rss / n)) if n else float("nan")))
+                            float(np.sqrt(max(total, 0.0) / n))))
 
     for sweep in range(1, sweeps + 1):
         for j in range(len(b)):
-            r = residual_expr(x, y, b)
-            exprs = [F.sum(x[j] * r).alias("s")]
+            exprs = [score(j, b).alias("s")]
             if j == 0 and sweep > 1:
-                exprs.append(F.sum(r * r).alias("rss"))
+                exprs.append(rss(b).alias("rss"))
             row = df.agg(*exprs).first()
             if j == 0 and sweep > 1:
                 finish(sweep - 1, row["rss"] or 0.0)
                 before = b.copy()
             b[j] = update(j, row["s"] or 0.0, b, n)
     if sweeps >= 1:
-        r = residual_expr(x, y, b)
-        finish(sweeps, df.agg(F.sum(r * r).alias("rss")).first()["rss"] or 0.0)
+        finish(sweeps, df.agg(rss(b).alias("rss")).first()["rss"] or 0.0)
     return history

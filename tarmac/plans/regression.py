@@ -19,9 +19,7 @@ from tarmac.models.design import (
     RESPONSE,
     TERMS,
     design_columns,
-    design_frame,
     screened_rows,
-    standardize_columns,
 )
 from tarmac.models.gram import gram_blocks, gram_native, matrix_rows
 from tarmac.models.linear import (
@@ -271,27 +269,43 @@ def elastic_net_delay(spark: SparkSession, data_dir: str, sweeps: int = 6,
                       lam: float = LAMBDA, alpha: float = ALPHA) -> DataFrame:
     """Six elastic-net sweeps with one data pass per coefficient update.
 
-    The standardised rows are kept (memory, then disk) and each update
-    aggregates z_j * r over them with the latest coefficients. This is the
-    method for designs too wide for a covariance matrix; for this narrow
-    design :func:`elastic_net_covariance_updates` gives the same numbers
-    without the passes.
+    The design depends only on (distance, weekday), so the screened rows are
+    first reduced to one row per distinct pair with its count, sum of
+    delays and sum of squared delays; the passes then read that table,
+    whose size does not grow with the number of flights. Standardisation
+    uses the weighted mean and population deviation. Each update aggregates
+    z_j'r with the latest coefficients; for this narrow design
+    :func:`elastic_net_covariance_updates` gives the same numbers from one
+    covariance pass.
     """
-    frame = design_frame(screened_rows(spark, data_dir))
-    cols = [f"x{i}" for i in range(1, len(TERMS))]
-    exprs, _ = standardize_columns(frame, cols)
-    z = frame.select(*[e.alias(f"z{i}") for i, e in enumerate(exprs)], "y")
-    z = z.persist(StorageLevel.MEMORY_AND_DISK)
-    gamma, shrink = lam * alpha, 1.0 + lam * (1.0 - alpha)
-
-    def update(j, zr, b, n):
-        return soft_threshold(zr / n + b[j], gamma) / shrink
-
+    scr = screened_rows(spark, data_dir)
+    grouped = (scr.groupBy("distance", "day_of_week")
+               .agg(F.count(F.lit(1)).cast("double").alias("w"), F.sum(RESPONSE).alias("sy"),
+                    F.sum(F.col(RESPONSE) * F.col(RESPONSE)).alias("syy")))
+    cols = design_columns()[1:]
+    staged = grouped.select(*[c.alias(f"x{i}") for i, c in enumerate(cols)], "w", "sy", "syy")
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        history = coordinate_descent_passes(z, [F.col(f"z{i}") for i in range(len(cols))],
-                                            F.col("y"), sweeps, update)
+        means = staged.agg(F.sum("w").alias("n"),
+                           *[F.sum(F.col("w") * F.col(f"x{i}")).alias(f"m{i}")
+                             for i in range(len(cols))]).first()
+        if not means["n"]:
+            return _history_frame(spark, [], ENET_TERMS)
+        mean = [means[f"m{i}"] / means["n"] for i in range(len(cols))]
+        spread = staged.agg(*[F.sum(F.col("w") * F.pow(F.col(f"x{i}") - F.lit(mean[i]), 2)).alias(f"v{i}")
+                              for i in range(len(cols))]).first()
+        sd = [float(np.sqrt(spread[f"v{i}"] / means["n"])) for i in range(len(cols))]
+        z = [((F.col(f"x{i}") - F.lit(mean[i])) / F.lit(sd[i])) if sd[i] > 0 else F.lit(0.0)
+             for i in range(len(cols))]
+        gamma, shrink = lam * alpha, 1.0 + lam * (1.0 - alpha)
+
+        def update(j, zr, b, n):
+            return soft_threshold(zr / n + b[j], gamma) / shrink
+
+        history = coordinate_descent_passes(staged, z, F.col("sy"), sweeps, update,
+                                            weight=F.col("w"), y2=F.col("syy"))
     finally:
-        z.unpersist()
+        staged.unpersist()
     return _history_frame(spark, history, ENET_TERMS)
 
 
