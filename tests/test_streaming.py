@@ -91,3 +91,26 @@ def test_raw_inbox_files_stream_into_the_typed_table(spark, sf01, tmp_path):
     got = st.read_ingested(spark, table)
     want = files.load_inbox_files(spark, sf01, out_root=str(tmp_path / "batch"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_late_drop_with_old_timestamp_is_still_ingested(spark, sf01, tmp_path):
+    inbox, table, ckpt = tmp_path / "inbox", str(tmp_path / "typed"), str(tmp_path / "ckpt")
+    blobs = sorted(read_blobs(spark, sf01).collect(), key=lambda r: r.path)
+    inbox.mkdir()
+    now = 2_000_000_000
+
+    def drop(row, stamp):
+        target = inbox / row.path.replace("/", "_")
+        target.write_bytes(row.body.encode())
+        os.utime(target, (stamp, stamp))
+
+    for r in blobs[1:]:
+        drop(r, now)
+    st.ingest_blobs(st.stream_inbox_files(spark, str(inbox)), table, ckpt).awaitTermination()
+    # The late file claims to be 60 days older than everything already seen.
+    drop(blobs[0], now - 60 * 86400)
+    st.ingest_blobs(st.stream_inbox_files(spark, str(inbox)), table, ckpt).awaitTermination()
+    got = {r.path for r in st.read_ingested(spark, table).select("path").distinct().collect()}
+    want = {r.path.replace("/", "_") for r in files.load_inbox_files(
+        spark, sf01, out_root=str(tmp_path / "b")).select("path").distinct().collect()}
+    assert got == want and blobs[0].path.replace("/", "_") in got
