@@ -149,3 +149,18 @@ def test_inbox_folder_files_read_whole(spark, tmp_path):
     got = {r.path: (r.n_lines, r.n_records) for r in whole_file_summary(blobs).collect()}
     # The zero-byte drop holds no line; Spark's file scan skips it.
     assert got == {"2004/07/drop_1.csv": (2, 1)}
+
+
+def test_text_line_numbers_without_broadcast(spark, tmp_path, monkeypatch):
+    import tarmac.sources.text as text
+
+    # Made-up lines; the bound is lowered so the slice table is joined by shuffle.
+    lines = [f"line {i}" for i in range(1, 301)]
+    (tmp_path / "f.txt").write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    monkeypatch.setattr(text, "MAX_BROADCAST_ROWS", 0)
+    try:
+        got = sorted((n, v) for _, n, v in text.read_text_lines(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i, f"line {i}") for i in range(1, 301)]
