@@ -60,9 +60,9 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def _piece_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and start positions of the words in ``data``; a word never
-    crosses a position in ``starts``."""
+def _piece_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, start positions and last two bytes of the words in ``data``; a
+    word never crosses a position in ``starts``."""
     inside = ~_SPACE[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -70,22 +70,25 @@ def _piece_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     opens[cuts] = inside[cuts]
     begin = np.flatnonzero(opens)
     if not len(begin):
-        return np.zeros(0, np.uint64), begin
+        return np.zeros(0, np.uint64), begin, np.zeros(0, np.uint16)
     letters = np.flatnonzero(inside)
     first = np.flatnonzero(opens[letters])
     length = np.diff(first, append=len(letters))
     place = np.arange(len(letters)) - np.repeat(first, length)
     value = _WORD_VALUE[data[letters]] * powers(int(length.max()))[place]
-    return mix(np.add.reduceat(value, first)), begin
+    last = letters[first + length - 1]
+    before = np.where(length > 1, _LOWER[data[last - 1]], 0).astype(np.uint16)
+    return mix(np.add.reduceat(value, first)), begin, before << 8 | _LOWER[data[last]]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words of many texts, as hashes in order, and how many each text has.
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of many texts, as hashes in order, how many each text has, and
+    the last two bytes of each word as a number.
 
     Words are maximal runs of bytes other than space and 0x09 to 0x0D, with
     A to Z lower-cased. Long texts are cut between words and read in pieces.
     """
-    hashes, counts = [], np.zeros(len(offsets) - 1, np.int64)
+    hashes, endings, counts = [], [], np.zeros(len(offsets) - 1, np.int64)
     for a, b in slices(offsets):
         at, end = int(offsets[a]), int(offsets[b])
         while at < end:
@@ -93,12 +96,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
             while stop < end and not _SPACE[data[stop]]:
                 ahead = np.flatnonzero(_SPACE[data[stop:stop + SLICE_BYTES]])
                 stop = min(end, stop + (int(ahead[0]) if len(ahead) else SLICE_BYTES))
-            found, begin = _piece_words(data[at:stop], np.maximum(offsets[a:b] - at, 0))
+            found, begin, ending = _piece_words(data[at:stop], np.maximum(offsets[a:b] - at, 0))
             hashes.append(found)
+            endings.append(ending)
             rows = np.searchsorted(offsets[a:b + 1], begin + at, side="right") - 1
             counts[a:b] += np.bincount(rows, minlength=b - a)
             at = stop
-    return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), counts
+    if not hashes:
+        return np.zeros(0, np.uint64), counts, np.zeros(0, np.uint16)
+    return np.concatenate(hashes), counts, np.concatenate(endings)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -108,7 +114,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[n
     without words has none.
     """
     for a, b in slices(offsets, 8 * SLICE_BYTES):
-        words, counts = word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+        words, counts, _ = word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
         full = len(words) - size + 1
         runs = np.zeros(max(full, 0), np.uint64)
         for i in range(size):

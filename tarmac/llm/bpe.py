@@ -16,6 +16,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
@@ -107,9 +108,9 @@ def _rank_lines(spark: SparkSession, rank_file: str | None):
         return spark.sparkContext.broadcast(tuple(lines.read().splitlines()))
 
 
-def encode(docs: DataFrame, rank_file: str | None = None, text: str = "text") -> DataFrame:
-    """Add ``token_ids`` and ``token_offsets`` (first byte of each token in the
-    text) to every row. A null text encodes like an empty one, to no tokens;
+def encode(docs: DataFrame, rank_file: str | None = None, text: str = "text", offsets: bool = True) -> DataFrame:
+    """Add ``token_ids`` and, unless ``offsets`` is off, ``token_offsets`` (first
+    byte of each token in the text) to every row. A null text encodes like an empty one, to no tokens;
     other columns, also of the same names, are replaced or kept as they are."""
     ranks = _rank_lines(docs.sparkSession, rank_file)
 
@@ -117,21 +118,22 @@ def encode(docs: DataFrame, rank_file: str | None = None, text: str = "text") ->
     def run(texts: pd.Series) -> pd.DataFrame:
         encoder, split, rows = _encoder(ranks.value), regex.compile(SPLIT_PATTERN), []
         for value in texts:
-            ids, offsets, at = [], [], 0
+            ids, starts, at = [], [], 0
             for part in segments(value or ""):
                 pieces = split.findall(part)
                 encoder.learn(set(pieces))
                 for piece in pieces:
                     _, _, raw, found, spans = encoder.known[piece]
                     ids += found
-                    offsets += [at + a for a, _ in spans]
-                    at += len(raw)
-            rows.append((ids, offsets))
+                    if offsets:
+                        starts += [at + a for a, _ in spans]
+                        at += len(raw)
+            rows.append((np.array(ids, np.int32), np.array(starts, np.int64)))
         return pd.DataFrame(rows, columns=["token_ids", "token_offsets"])
 
+    new = ["token_ids", "token_offsets"][:1 + offsets]
     return (docs.withColumn("__tokens", run(F.col(text)))
-            .withColumns({"token_ids": F.col("__tokens.token_ids"),
-                          "token_offsets": F.col("__tokens.token_offsets")}).drop("__tokens"))
+            .withColumns({c: F.col(f"__tokens.{c}") for c in new}).drop("__tokens"))
 
 
 def decode(docs: DataFrame, rank_file: str | None = None, ids: str = "token_ids") -> DataFrame:
