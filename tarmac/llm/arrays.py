@@ -10,7 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import zstandard
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 SLICE_BYTES = 1 << 19
 
@@ -24,6 +28,12 @@ _WORD_VALUE = _BYTE_VALUE[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 
 
+@F.pandas_udf(BinaryType())
+def packed_text(texts: pd.Series) -> pd.Series:
+    """Texts compressed for a shuffle; a null text is empty."""
+    return texts.map(lambda t: zstandard.compress((t or "").encode(), 6))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit word."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -20,21 +20,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import mix, shingle_sets, text_bytes
+from tarmac.llm.arrays import mix, packed_text, shingle_sets, text_bytes
 from tarmac.llm.graph import components
 from tarmac.session import fresh_dir
 from tarmac.sources.tables import read_table
 
 TREES, LEVELS = 16, 3
-SKETCH = 128
+SKETCH = 256
 NODE = 64
 BLOCK = 512
-# Of 128 minwise tokens, a pair at similarity 0.8 shares 102 on average, with a
-# standard deviation of 4.5; 77 is more than five deviations below.
-SHARED_TOKENS = 77
+# Of 256 minwise tokens, a pair at similarity 0.8 shares 205 on average, with a
+# standard deviation of 6.4; 176 is four and a half deviations below.
+SHARED_TOKENS = 176
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCH, dtype=np.uint64) | np.uint64(1)
 
 
@@ -70,32 +71,28 @@ def _sketch(words: int):
     return run
 
 
-def _sets(words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a in range(0, batch.num_rows, 500):
-                part = batch.slice(a, 500)
-                found = [s.view(np.int64) for s in shingle_sets(*text_bytes(part.column(1)), words)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int64()))],
-                                                 names=["id", "tokens"])
-    return run
-
-
 def _alike(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Equal minwise tokens for each pair of a sketch and another one."""
     return np.stack([(others == s).sum(axis=1) for s in sketches]) if len(sketches) else np.zeros((0, len(others)))
 
 
-def _compare(group: pa.Table) -> pa.Table:
-    """Pairs in different components whose sketches allow a link. The rows of
-    one or two blocks of a node; side 0 meets side 1, or itself."""
-    part, ids, comps = (np.asarray(group[c]) for c in ("side", "id", "component"))
-    sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
-    left, right = np.flatnonzero(part == 0), np.flatnonzero(part == (1 if (part == 1).any() else 0))
-    near = (_alike(sketches[left], sketches[right]) >= SHARED_TOKENS) & (comps[left][:, None] != comps[right])
-    a, b = np.nonzero(near)
-    a, b = ids[left[a]], ids[right[b]]
-    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+def _compare(percent: int):
+    """Pairs of a node in different components that may be linked. A group has
+    the rows of one or two blocks; side 0 meets side 1, or itself.
+
+    Distances of sets obey the triangle inequality: two members whose distances
+    from the node's smallest member differ too much are no pair.
+    """
+    def run(group: pa.Table) -> pa.Table:
+        part, ids, comps, apart = (np.asarray(group[c]) for c in ("side", "id", "component", "apart"))
+        sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
+        left, right = np.flatnonzero(part == 0), np.flatnonzero(part == (1 if (part == 1).any() else 0))
+        near = (_alike(sketches[left], sketches[right]) >= SHARED_TOKENS) & (comps[left][:, None] != comps[right])
+        near &= ~(np.abs(apart[left][:, None] - apart[right]) > 1 - percent / 100 + 1e-9)
+        a, b = np.nonzero(near)
+        a, b = ids[left[a]], ids[right[b]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return run
 
 
 def _node(tree: Column, levels: int) -> Column:
@@ -103,12 +100,29 @@ def _node(tree: Column, levels: int) -> Column:
     return F.xxhash64(tree, *(F.get("path", tree * LEVELS + i) for i in range(levels)))
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    shared = F.size(F.array_intersect("s", "t"))
-    return (pairs.join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("t")), "b")
-            .join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("s")), "a")
-            .where(100 * shared >= percent * (F.size("s") + F.size("t") - shared)).select("a", "b"))
+def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each pair's distance on the full sets, and whether it is a link."""
+    def sets(ids: pa.Array, packed: pa.Array) -> tuple[list, np.ndarray]:
+        _, first, at = np.unique(np.asarray(ids), return_index=True, return_inverse=True)
+        held = [zstandard.decompress(t) for t in packed.take(pa.array(first)).to_pylist()]
+        offsets = np.concatenate(([0], np.cumsum([len(t) for t in held])))
+        return list(shingle_sets(np.frombuffer(b"".join(held), np.uint8), offsets, words)), at
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                (own, i), (other, j) = (sets(part.column(c), part.column(t)) for c, t in (("a", "s"), ("b", "t")))
+                linked, apart = [], []
+                for s, t in zip((own[x] for x in i), (other[x] for x in j)):
+                    shared = len(np.intersect1d(s, t, assume_unique=True))
+                    linked.append(100 * shared >= percent * (len(s) + len(t) - shared))
+                    apart.append(1 - shared / (len(s) + len(t) - shared))
+                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(linked), pa.array(apart)],
+                                                 names=["a", "b", "linked", "apart"])
+
+    both = (pairs.join(texts.toDF("b", "t"), "b").join(texts.toDF("a", "s"), "a").select("a", "b", "s", "t"))
+    return both.mapInArrow(judge, "a bigint, b bigint, linked boolean, apart double")
 
 
 def _may_link(n: str, m: str, percent: int) -> Column:
@@ -141,39 +155,46 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                       .select("id", "n", "path", "sketch"), "classes")
 
     # A node's members all meet its smallest one.
-    trees = classes.select("id", "n", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "path")
-    members = written(trees.select("id", "n", "tree", *(_node(F.col("tree"), i + 1).alias(f"node{i}") for i in range(LEVELS))), "members")
-    heads = members.groupBy("node0").agg(F.min("id").alias("a"), F.count("*").alias("size")).where("size > 1")
-    shared = written(members.join(heads, "node0"), "shared")
+    members = (classes.select("id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "path")
+               .select("id", "tree", _node(F.col("tree"), 1).alias("node")))
+    heads = members.groupBy("node").agg(F.min("id").alias("a"), F.count("*").alias("size")).where("size > 1")
+    shared = written(members.join(heads, "node").drop("size"), "shared")
     stars = shared.where("id <> a").select("a", F.col("id").alias("b")).distinct()
     first = written(_close(stars, classes, percent), "pairs")
     # Texts are read again only for documents that may have a partner.
-    wanted = shared.select("id").distinct()
-    sets = written(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(words), "id bigint, tokens array<bigint>")
-                   .dropDuplicates(["id"]), "sets")
-    links = written(_confirm(first, sets, percent), "links")
+    wanted = written(first.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
+    again = written(texts.join(wanted, "id", "left_semi").select("id", packed_text("text").alias("text")), "texts")
+    judged = written(_confirm(first, again, words, percent), "judged")
+    links = judged.where("linked").select("a", "b")
     group = components(links)
 
     # Nodes that still hold several components: branch the large ones.
-    left = shared.join(group.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    left = (shared.join(group.withColumnRenamed("node", "id"), "id", "left")
+            .join(judged.select("a", F.col("b").alias("id"), "apart"), ["a", "id"], "left")
+            .select("id", "tree", "node", F.coalesce("component", "id").alias("component"),
+                    F.when(F.col("id") == F.col("a"), 0.0).otherwise(F.col("apart")).alias("apart")))
     candidates = None
-    for level in range(LEVELS):
-        node = f"node{level}"
-        state = left.groupBy(node).agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-        left = written(left.drop("members", "low", "high").join(state.where("low <> high"), node), f"left{level}")
-        here = left if level == LEVELS - 1 else left.where(F.col("members") <= NODE)
-        part = here.select(F.col(node).alias("node"), "id", "component", "members")
+    for level in range(1, LEVELS + 1):
+        if level > 1:
+            left = (left.where(F.col("members") > NODE).select("id", "tree", "component", "apart").join(classes.select("id", "path"), "id")
+                    .select("id", "tree", "component", "apart", _node(F.col("tree"), level).alias("node")))
+        state = left.groupBy("node").agg(F.count("*").alias("members"), F.min("component").alias("low"),
+                                         F.max("component").alias("high")).where("low <> high")
+        left = written(left.drop("members").join(state.select("node", "members"), "node"), f"left{level}")
+        part = (left if level == LEVELS else left.where(F.col("members") <= NODE)).select("node", "id", "component", "apart", "members")
         candidates = part if candidates is None else candidates.union(part)
-        left = left.where(F.col("members") > NODE)
     blocks = F.ceil(F.col("members") / BLOCK)
     own = F.pmod(F.xxhash64("id"), blocks)
     # Block i meets itself and every other block once.
     dealt = (candidates.join(classes.select("id", "sketch"), "id").withColumns({"own": own, "blocks": blocks})
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
              .select("node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     (F.col("own") > F.col("other")).cast("int").alias("side"), "id", "component", "sketch"))
-    second = dealt.groupBy("node", "i", "j").applyInArrow(_compare, "a bigint, b bigint").distinct()
-    more = written(_confirm(second, sets, percent), "more-links")
+                     (F.col("own") > F.col("other")).cast("int").alias("side"), "id", "component", "apart", "sketch"))
+    second = dealt.groupBy("node", "i", "j").applyInArrow(_compare(percent), "a bigint, b bigint").distinct()
+    second = written(second, "more-pairs")
+    missing = second.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(wanted, "id", "left_anti")
+    rest = written(texts.join(written(missing, "missing"), "id", "left_semi").select("id", packed_text("text").alias("text")), "more-texts")
+    more = written(_confirm(second, again.union(rest), words, percent).where("linked").select("a", "b"), "more-links")
     group = components(links.union(more))
 
     found = rows.join(named, ["print", "n"], "left").join(
