@@ -219,8 +219,8 @@ def elastic_net_converged(zz: np.ndarray, zy: np.ndarray, n: int, lam: float,
             biggest = max(biggest, abs(new - b[j]))
             b[j] = new
         if biggest < tol:
-            break
-    return b
+            return b
+    raise RuntimeError(f"the fit still moved by {biggest} after {max_sweeps} sweeps")
 
 
 def elastic_net_path(zz: np.ndarray, zy: np.ndarray, n: int, penalties: Sequence[float],

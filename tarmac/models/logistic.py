@@ -102,7 +102,7 @@ def logistic_irls(df: DataFrame, x: Sequence[Column], label: Column,
                 converged = True
                 break
         if not converged:
-            hess, _ = _irls_pass(staged, b)
+            raise RuntimeError(f"the fit still moved after {max_iter} steps; the labels may be separable")
     finally:
         staged.unpersist()
     se = np.sqrt(np.clip(np.diag(np.linalg.pinv(hess)), 0.0, None))

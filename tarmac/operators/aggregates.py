@@ -133,8 +133,8 @@ def predicate_rate(df: DataFrame, predicate: Column, keys: Sequence[str] = (),
     """Count and share of rows meeting ``predicate``, per group and/or overall.
 
     With ``keys`` and a ``total_label`` (values for the key columns on the
-    overall row), one grouping-sets aggregate returns both the per-group rows
-    and the overall row in a single pass.
+    overall row), the overall row is the sum of the groups; it is there, with
+    zeros, when ``df`` is empty.
     """
     aggs = [F.count(F.lit(1)).alias(n_name),
             F.count_if(predicate).alias(hit_name)]
@@ -143,12 +143,11 @@ def predicate_rate(df: DataFrame, predicate: Column, keys: Sequence[str] = (),
     elif total_label is None:
         out = df.groupBy(*keys).agg(*aggs)
     else:
-        out = df.rollup(*keys).agg(*aggs, F.grouping_id().alias("_gid"))
-        is_total = F.col("_gid") != 0
-        out = out.select(
-            *[F.when(is_total, F.lit(total_label[k])).otherwise(F.col(k)).alias(k)
-              for k in keys],
-            is_total.alias("is_total"), n_name, hit_name)
+        groups = df.groupBy(*keys).agg(*aggs)
+        total = groups.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (n_name, hit_name)])
+        out = groups.select(*keys, F.lit(False).alias("is_total"), n_name, hit_name).union(
+            total.select(*[F.lit(total_label[k]).alias(k) for k in keys],
+                         F.lit(True).alias("is_total"), n_name, hit_name))
     return out.withColumn(share_name, F.try_divide(F.col(hit_name), F.col(n_name)))
 
 

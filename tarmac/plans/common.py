@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.layout import ensure_parallelism
 from tarmac.sources.ontime import ontime_records
 from tarmac.sources.tables import read_lines
 
@@ -16,13 +15,8 @@ ROUTE_KEYS = ["origin", "dest"]
 
 def flight_records(spark: SparkSession, data_dir: str,
                    fields: list[str] | None = None) -> DataFrame:
-    """Record lines of the delivered flight files, leniently typed.
-
-    Parsing is the costly step, so an input with fewer partitions than the
-    cluster has cores is first spread out (see
-    :func:`tarmac.operators.layout.ensure_parallelism`).
-    """
-    lines = ensure_parallelism(read_lines(spark, data_dir, "ontime_lines"), ["src_file", "line_no"])
+    """Record lines of the delivered flight files, leniently typed."""
+    lines = read_lines(spark, data_dir, "ontime_lines")
     return ontime_records(lines, fields=fields)
 
 

@@ -34,3 +34,26 @@ def ngram_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = ngram_entries(read_lines(spark, data_dir, "unigram_lines"))
     return entries.groupBy("year").agg(F.count(F.lit(1)).alias("n_entries"),
                                        F.sum("match_count").cast("bigint").alias("total_matches"))
+
+
+def word_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word (in lower case) and year: its matches and their share of all
+    matches of the year. The years' totals are summed from the words' totals,
+    so the corpus is grouped once."""
+    entries = ngram_entries(read_lines(spark, data_dir, "unigram_lines"))
+    words = entries.groupBy(F.lower("word").alias("word"), "year").agg(F.sum("match_count").alias("matches"))
+    years = words.groupBy("year").agg(F.sum("matches").alias("_all"))
+    return words.join(years, "year").select(
+        "word", "year", "matches", F.try_divide(F.col("matches"), F.col("_all")).alias("share"))
+
+
+# Case is folded as in the job; lines with a field too many or few are skipped.
+WORD_SHARE_SQL = r"""
+WITH words AS (
+  SELECT lower(split_part(value, chr(9), 1)) AS word, CAST(split_part(value, chr(9), 2) AS INT) AS year,
+         CAST(sum(CAST(split_part(value, chr(9), 3) AS BIGINT)) AS BIGINT) AS matches
+  FROM unigram_lines
+  WHERE regexp_full_match(value, '[^\t]*(\t-?[0-9]+){4}')
+  GROUP BY 1, 2)
+SELECT word, year, matches, matches / nullif(sum(matches) OVER (PARTITION BY year), 0) AS share FROM words
+"""

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.filters import filter_equals
 from tarmac.operators.layout import (
-    ensure_parallelism,
     partition_by_key,
     partition_profile as profile,
     rebalance,
@@ -70,7 +69,7 @@ def load_ontime_records(spark: SparkSession, data_dir: str,
     """Typed flight table from the delivered lines; bad lines quarantined
     with file, line number and raw text; headers dropped."""
     keys = ("src_file", "line_no")
-    lines = ensure_parallelism(read_lines(spark, data_dir), list(keys))
+    lines = read_lines(spark, data_dir)
     version = load_typed(spark, lines, _root(spark, out_root, "ontime_typed"), keys)
     return read_loaded(spark, version, keys)
 
@@ -79,7 +78,7 @@ def validate_ontime_lines(spark: SparkSession, data_dir: str,
                           out_root: str | None = None) -> DataFrame:
     """Per file, the number of record, header, bad-number and malformed
     lines, published as a report table."""
-    lines = ensure_parallelism(read_lines(spark, data_dir), ["src_file", "line_no"])
+    lines = read_lines(spark, data_dir)
     kinds = classify_lines(lines, keep=("src_file",))
     report = kinds.groupBy("src_file", "kind").agg(F.count(F.lit(1)).alias("n_lines"))
     version = publish_table(report, _root(spark, out_root, "ontime_validation"))
@@ -87,7 +86,7 @@ def validate_ontime_lines(spark: SparkSession, data_dir: str,
 
 
 def _blobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ensure_parallelism(read_blobs(spark, data_dir), ["path"])
+    return read_blobs(spark, data_dir)
 
 
 def whole_file_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -236,7 +236,7 @@ def sort_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_rate(spark: SparkSession, data_dir: str, late_after: float = 30.0) -> DataFrame:
     """Screened flights arriving more than ``late_after`` minutes late, per
-    carrier and overall (carrier '*ALL*'), in one grouping-sets pass."""
+    carrier and overall (carrier '*ALL*')."""
     from tarmac.models.design import screened_rows
     scr = screened_rows(spark, data_dir, extra_fields=["carrier"])
     out = agg.predicate_rate(scr, F.col("arr_delay") > F.lit(late_after), keys=["carrier"],
@@ -342,3 +342,18 @@ def delay_cause_shares_by_month(spark: SparkSession, data_dir: str) -> DataFrame
     shares = [F.try_divide(F.col(c), F.when(total != 0, total)).alias(c.replace("_delay", "_share"))
               for c in CAUSE_FIELDS]
     return sums.select("year", "month", "n_flights", *shares)
+
+
+def rolling_delay_by_carrier(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Per carrier and day with a valid arrival delay: the number of such
+    flights and their mean delay over that day and the ``days - 1`` before it.
+    Flights are summed per day first, so a carrier's window holds days, not
+    flights."""
+    recs = flight_records(spark, data_dir, fields=["carrier", "year", "month", "day_of_month", "arr_delay"])
+    date = F.try_to_date(F.format_string("%04d-%02d-%02d", "year", "month", "day_of_month"), "yyyy-MM-dd")
+    daily = (recs.where("arr_delay is not null and year between 1 and 9999 and month is not null and day_of_month is not null")
+             .groupBy("carrier", date.alias("flight_date"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum("arr_delay").alias("_sum")).where("flight_date is not null"))
+    span = (Window.partitionBy("carrier").orderBy(F.unix_date("flight_date")).rangeBetween(1 - days, 0))
+    return daily.select("carrier", "flight_date", F.sum("_n").over(span).alias("n_valid"),
+                        (F.sum("_sum").over(span) / F.sum("_n").over(span)).alias("mean_delay"))

@@ -240,3 +240,19 @@ SELECT year, month, n_flights,
        s / nullif(c + w + a + s + l, 0) AS security_share,
        l / nullif(c + w + a + s + l, 0) AS late_aircraft_share
 FROM s"""
+
+ROLLING_DELAY_SQL = r"""
+WITH fields AS (
+  SELECT string_split(regexp_replace(value, '\r$', ''), ',') AS f FROM ontime_lines),
+used AS (
+  SELECT CASE WHEN f[9] NOT IN ('NA', '') THEN f[9] END AS carrier, CAST(f[15] AS DOUBLE) AS delay,
+         try_cast(f[1] || '-' || lpad(f[2], 2, '0') || '-' || lpad(f[3], 2, '0') AS DATE) AS flight_date
+  FROM fields
+  WHERE len(f) = 29 AND f[1] <> 'Year' AND regexp_full_match(f[15], '-?[0-9]+')
+    AND regexp_full_match(f[1], '[0-9]{4}') AND regexp_full_match(f[2] || f[3], '[0-9]+')),
+daily AS (
+  SELECT carrier, flight_date, count(*) AS n, sum(delay) AS total FROM used WHERE flight_date IS NOT NULL GROUP BY 1, 2)
+SELECT carrier, flight_date, CAST(sum(n) OVER w AS BIGINT) AS n_valid, sum(total) OVER w / sum(n) OVER w AS mean_delay
+FROM daily
+WINDOW w AS (PARTITION BY carrier ORDER BY flight_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""

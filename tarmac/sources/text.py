@@ -1,10 +1,10 @@
 """Delivered text files read as numbered lines, and object-store reads.
 
 ``spark.read.text`` splits files into many tasks but does not number lines.
-:func:`read_text_lines` adds each line's position in its file without moving
-a row: a task reads a contiguous slice of one file, so a line's number is its
-index within the slice plus the number of lines in the file's earlier slices.
-Only a table with one row per slice is built and broadcast.
+:func:`read_text_lines` writes the lines once with the slice they were read in,
+and numbers them from that copy: a line's number is its place in the slice plus
+the lines in the file's earlier slices. Reading the files twice could cut them
+differently, as Spark chooses the slices by the cores it has at the time.
 
 Compressed files (``.bz2``, ``.gz``) are decoded by extension; ``.bz2`` stays
 splittable.
@@ -17,7 +17,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import MAX_BROADCAST_ROWS
+from tarmac.session import fresh_dir
 from tarmac.sources.tables import LINE_TABLE_SCHEMA
 
 
@@ -25,27 +25,24 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files at ``path`` (file, folder or glob) as
     (src_file, line_no, value). Lines end at a line feed only, so a carriage
     return before it stays part of the line."""
-    raw = (spark.read.option("lineSep", "\n").text(path)
-           .select(F.col("_metadata.file_path").alias("src_file"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.spark_partition_id().alias("_pid"),
-                   F.monotonically_increasing_id().alias("_mid"),
-                   "value"))
-    slices = (raw.groupBy("src_file", "_block", "_pid")
-              .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")))
-    earlier = Window.partitionBy("src_file").orderBy("_block", "_pid") \
+    folder = fresh_dir(spark, "text-lines")
+    (spark.read.option("lineSep", "\n").text(path)
+     .select(F.col("_metadata.file_path").alias("src_file"),
+             F.col("_metadata.file_block_start").alias("block"),
+             F.spark_partition_id().alias("part"),
+             F.monotonically_increasing_id().alias("place"), "value")
+     .write.parquet(folder))
+    raw = spark.read.parquet(folder)
+    slices = (raw.groupBy("src_file", "block", "part")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first")))
+    earlier = Window.partitionBy("src_file").orderBy("block", "part") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("src_file", "_block", "_pid", "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    # One row per file slice: small, but its size is checked before it is
-    # copied to every executor.
-    offsets = offsets.persist()
-    small = offsets.count() <= MAX_BROADCAST_ROWS
-    numbered = raw.join(F.broadcast(offsets) if small else offsets,
-                        ["src_file", "_block", "_pid"])
+    before = slices.select("src_file", "block", "part", "first",
+                           F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = raw.join(before, ["src_file", "block", "part"])
     return numbered.select(
         "src_file",
-        (F.col("_off") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"),
+        (F.col("before") + F.col("place") - F.col("first") + 1).cast("bigint").alias("line_no"),
         "value")
 
 

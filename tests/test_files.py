@@ -151,16 +151,31 @@ def test_inbox_folder_files_read_whole(spark, tmp_path):
     assert got == {"2004/07/drop_1.csv": (2, 1)}
 
 
-def test_text_line_numbers_without_broadcast(spark, tmp_path, monkeypatch):
-    import tarmac.sources.text as text
+def test_text_lines_survive_a_change_of_cores(spark, tmp_path):
+    from tarmac.sources.text import read_text_lines
 
-    # Made-up lines; the bound is lowered so the slice table is joined by shuffle.
-    lines = [f"line {i}" for i in range(1, 301)]
+    # Made-up lines; Spark cuts the file by the number of cores it sees.
+    lines = [f"line {i}" for i in range(1, 20_001)]
     (tmp_path / "f.txt").write_text("\n".join(lines) + "\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
-    monkeypatch.setattr(text, "MAX_BROADCAST_ROWS", 0)
+    key = "spark.sql.leafNodeDefaultParallelism"
+    spark.conf.set(key, "2")
     try:
-        got = sorted((n, v) for _, n, v in text.read_text_lines(spark, str(tmp_path)).collect())
+        numbered = read_text_lines(spark, str(tmp_path))
+        spark.conf.set(key, "64")
+        got = sorted((n, v) for _, n, v in numbered.collect())
     finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert got == [(i, f"line {i}") for i in range(1, 301)]
+        spark.conf.unset(key)
+    assert got == [(i, f"line {i}") for i in range(1, 20_001)]
+
+
+def test_exports_keep_text_as_written(spark, tmp_path):
+    from tarmac.sources.writers import export_by_key, read_export, write_single_csv
+
+    # Made-up codes with spaces around them, and a carriage return in a line.
+    codes = spark.createDataFrame([(" SFO", 1), ("SFO", 2), ("LAX ", 3)], "origin string, n int")
+    path = write_single_csv(codes, f"{tmp_path}/csv")
+    assert {r[0] for r in spark.read.csv(path, header=True).collect()} == {" SFO", "SFO", "LAX "}
+    lines = spark.createDataFrame([("SFO", "a\rb"), ("SFO", "c\r")], "origin string, line string")
+    path = export_by_key(lines, "origin", "line", f"{tmp_path}/export")
+    assert sorted(tuple(r) for r in read_export(spark, path, "origin").collect()) == [("SFO", "a\rb"), ("SFO", "c\r")]
+
