@@ -1,6 +1,6 @@
 """Removing repeated passages, found by prefix-free parsing and suffix sorting.
 
-A rolling hash over a text picks trigger positions: of every 39 neighbouring
+A rolling hash over a text picks trigger positions: of every 43 neighbouring
 positions, the one with the smallest hash. Triggers cut the corpus into phrases
 that overlap by 49 bytes, so each string of 50 bytes lies whole in one phrase,
 and equal strings lie in phrases with equal triggers. The distinct phrases are
@@ -23,15 +23,15 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import mix, powers, text_bytes
+from tarmac.llm.arrays import mix, packed_text, powers, text_bytes
 from tarmac.sources.tables import read_table
 
 LENGTH = 50
-TRIGGER = 12
+TRIGGER = 8
 NEIGHBOURS = LENGTH - TRIGGER + 1
-WIDTH = 88  # of the longest phrase, LENGTH + NEIGHBOURS - 1
+WIDTH = 96  # holds the longest phrase, LENGTH + NEIGHBOURS - 1, in whole words
 BLOCK = 1 << 17
-CHUNK = 1 << 24
+CHUNK = 1 << 23
 BUCKET_BYTES = 4 << 20
 _POSITION = np.uint64((1 << 20) - 1)
 _BYTES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -39,13 +39,12 @@ _PLACE = np.dtype([("id", "<i8"), ("start", "<i8"), ("count", "u1"), ("trigger",
 
 
 def _window_hashes(data: np.ndarray) -> np.ndarray:
-    """Rolling hash of every TRIGGER (8 + 4) bytes."""
-    power = powers(16)
+    """Rolling hash of every TRIGGER bytes."""
+    power = powers(TRIGGER)
     one = _BYTES[data]
     two = one[:-1] * power[1] + one[1:]
     four = two[:-2] * power[2] + two[2:]
-    eight = four[:-4] * power[4] + four[4:]
-    return mix(eight[:-4] * power[4] + four[8:])
+    return mix(four[:-4] * power[4] + four[4:])
 
 
 def parse(data: np.ndarray, ends: np.ndarray, first: int, last: int):
@@ -88,13 +87,20 @@ def _equal_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(places: np.ndarray) -> bytes:
-    """Records with their bytes turned into planes, which compress well."""
+    """Records with their bytes turned into planes, which compress well, and
+    with each id as the step from the one before."""
+    places = places.copy()
+    places["id"][1:] -= places["id"][:-1].copy()
     return zstandard.compress(np.ascontiguousarray(places.view(np.uint8).reshape(-1, _PLACE.itemsize).T).tobytes(), 3)
 
 
 def _unpack(packed: list[bytes]) -> np.ndarray:
-    parts = [np.frombuffer(zstandard.decompress(p), np.uint8).reshape(_PLACE.itemsize, -1).T for p in packed]
-    return np.ascontiguousarray(np.concatenate(parts)).view(_PLACE).ravel()
+    parts = []
+    for planes in map(zstandard.decompress, packed):
+        rows = np.frombuffer(planes, np.uint8).reshape(_PLACE.itemsize, -1).T
+        parts.append(rows.copy(order="C").view(_PLACE).ravel())
+        parts[-1]["id"] = np.cumsum(parts[-1]["id"])
+    return np.concatenate(parts)
 
 
 def _phrases(buckets: int):
@@ -127,7 +133,7 @@ def _phrases(buckets: int):
                     own = order[edges[b]:edges[b + 1]]
                     kept, done = own[~settled[own]], own[settled[own]]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([b], pa.int32()), pa.array([zstandard.compress(phrases[kept].tobytes(), 3)]),
+                        [pa.array([b], pa.int32()), pa.array([zstandard.compress(phrases[kept].tobytes(), 6)]),
                          pa.array([_pack(places[kept])]), pa.array([_pack(places[done])])],
                         names=["bucket", "phrases", "places", "settled"])
     return run
@@ -159,9 +165,9 @@ def repeated_windows(phrases: np.ndarray, places: np.ndarray) -> np.ndarray:
     flat = np.concatenate((phrases.ravel(), np.zeros(8, np.uint8)))
     base = np.arange(len(places)) * WIDTH + places["trigger"]
     words = np.ndarray((len(flat) - 7,), "<u8", flat, strides=(1,))
-    low, high = words[base], words[base + TRIGGER - 8]
-    order = np.lexsort((high, low))
-    first = np.flatnonzero(np.concatenate(([True], (low[order][1:] != low[order][:-1]) | (high[order][1:] != high[order][:-1]))))
+    trigger = words[base]
+    order = np.argsort(trigger, kind="stable")
+    first = np.flatnonzero(np.concatenate(([True], trigger[order][1:] != trigger[order][:-1])))
     ids, size = places["id"][order], np.diff(first, append=len(order))
     shared = np.repeat(np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first), size)
     order, trigger = order[shared], np.repeat(np.arange(len(first)), size)[shared]
@@ -211,14 +217,14 @@ def _compare(group: pa.Table) -> pa.Table:
 def _cut(keys: list[str], as_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("__text"))
-            kept, removed, spans = [], [], []
+            sizes, kept, removed, spans = [], [], [], []
             runs = batch.column("__runs")
             edges, valid = np.asarray(runs.offsets), np.asarray(runs.is_valid())
             fields = runs.values
             starts, counts = np.asarray(fields.field("start")), np.asarray(fields.field("count"))
             for i in range(batch.num_rows):
-                text = data[offsets[i]:offsets[i + 1]]
+                text = np.frombuffer(zstandard.decompress(batch.column("__text")[i].as_py()), np.uint8)
+                sizes.append(len(text))
                 if valid[i] and edges[i + 1] > edges[i]:
                     own = slice(edges[i], edges[i + 1])
                     change = np.bincount(starts[own], minlength=len(text) + 1)
@@ -233,7 +239,7 @@ def _cut(keys: list[str], as_text: bool):
                 text = text.tobytes()
                 kept.append(text.decode("utf-8", "ignore") if as_text else text)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k) for k in keys), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()),
+                [*(batch.column(k) for k in keys), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(spans, pa.int64()), pa.array(kept, pa.string() if as_text else pa.binary())],
                 names=[*keys, "n_bytes", "n_removed", "n_spans", "kept"])
     return run
@@ -250,9 +256,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", as_
     other's removal. Columns with the names of new ones are replaced.
     """
     new = ["n_bytes", "n_removed", "n_spans", "kept"]
+    # Only where an id occurs twice must a text's hash tell its rows apart.
+    repeated = not docs.groupBy(key).count().where("count > 1").isEmpty()
     rows = docs.drop(*new).withColumns({
         "__id": F.coalesce(F.col(key).cast("bigint"), F.lit((1 << 63) - 1)),
-        "__print": F.pmod(F.xxhash64(text), F.lit(1 << 20))}).withColumnRenamed(text, "__text")
+        "__print": F.pmod(F.xxhash64(text), F.lit(1 << 20 if repeated else 1))}).withColumnRenamed(text, "__text")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = max(8, total // BUCKET_BYTES)
     packed = rows.select("__id", "__print", "__text").mapInArrow(
@@ -263,7 +271,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", as_
     keys = [c for c in docs.columns if c not in (text, *new)]
     schema = ", ".join([f"`{k}` {docs.schema[k].dataType.simpleString()}" for k in keys]
                        + ["n_bytes bigint, n_removed bigint, n_spans bigint", "kept string" if as_text else "kept binary"])
-    return (rows.join(runs, ["__id", "__print"], "left").select(*keys, "__text", "__runs")
+    return (rows.withColumn("__text", packed_text("__text")).join(runs, ["__id", "__print"], "left").select(*keys, "__text", "__runs")
             .mapInArrow(_cut(keys, as_text), schema))
 
 
