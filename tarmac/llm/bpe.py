@@ -2,8 +2,8 @@
 
 Texts are cut by the split pattern, and each distinct piece goes through the
 ``tokenizers`` BPE model once: its bytes are written as the printable
-characters that byte-level vocabularies use, and the model returns ids with
-character offsets, which are byte offsets in this alphabet. Decoding looks an
+characters that byte-level vocabularies use, so a character of a token is a byte
+of the text, and offsets follow from the tokens' lengths. Decoding looks an
 id up in the reversed byte table; a character split over several tokens comes
 out whole, because bytes are joined before they are read as UTF-8.
 """
@@ -28,7 +28,7 @@ from tarmac.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SEGMENT_CHARS = 1 << 18
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 # Between two visible characters, a single space always starts a new piece.
 _SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
 
@@ -56,6 +56,8 @@ class PieceEncoder:
         alphabet = byte_alphabet()
         self.shown = {b: c for b, c in enumerate(alphabet)}
         self.token_bytes = {rank: token for token, rank in ranks.items()}
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.lengths[list(ranks.values())] = [len(token) for token in ranks]
         written = {token: "".join(alphabet[b] for b in token) for token in ranks}
         merges = []
         for token in sorted(ranks, key=ranks.get):
@@ -69,8 +71,8 @@ class PieceEncoder:
         self.known: dict[str, tuple] = {}
 
     def learn(self, pieces: set[str]) -> None:
-        """Encode the pieces not remembered yet. An entry holds the token
-        count, the ids as text, the decoded bytes, the ids and the offsets."""
+        """Encode the pieces not remembered yet. An entry holds the ids as
+        32-bit numbers, the ids as text, and the decoded bytes."""
         new = [p for p in pieces if p not in self.known]
         if len(self.known) + len(new) > REMEMBERED_PIECES:
             self.known.clear()
@@ -78,8 +80,8 @@ class PieceEncoder:
         shown = [p.encode().decode("latin-1").translate(self.shown) for p in new]
         for piece, found in zip(new, self.model.encode_batch(shown, add_special_tokens=False)):
             ids = found.ids
-            self.known[piece] = (len(ids), ",".join(map(str, ids)),
-                                 b"".join([self.token_bytes[i] for i in ids]), ids, found.offsets)
+            self.known[piece] = (np.array(ids, np.int32).tobytes(), ",".join(map(str, ids)),
+                                 b"".join([self.token_bytes[i] for i in ids]))
 
 
 def segments(text: str) -> Iterator[str]:
@@ -118,17 +120,14 @@ def encode(docs: DataFrame, rank_file: str | None = None, text: str = "text", of
     def run(texts: pd.Series) -> pd.DataFrame:
         encoder, split, rows = _encoder(ranks.value), regex.compile(SPLIT_PATTERN), []
         for value in texts:
-            ids, starts, at = [], [], 0
+            found = []
             for part in segments(value or ""):
                 pieces = split.findall(part)
                 encoder.learn(set(pieces))
-                for piece in pieces:
-                    _, _, raw, found, spans = encoder.known[piece]
-                    ids += found
-                    if offsets:
-                        starts += [at + a for a, _ in spans]
-                        at += len(raw)
-            rows.append((np.array(ids, np.int32), np.array(starts, np.int64)))
+                found.append(b"".join([encoder.known[p][0] for p in pieces]))
+            ids = np.frombuffer(b"".join(found), np.int32)
+            ends = np.cumsum(encoder.lengths[ids]) if offsets else ids[:0]
+            rows.append((ids, ends - encoder.lengths[ids[:len(ends)]]))
         return pd.DataFrame(rows, columns=["token_ids", "token_offsets"])
 
     new = ["token_ids", "token_offsets"][:1 + offsets]
@@ -173,7 +172,7 @@ def encode_digests(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     if found:
                         ids_seen.update(((",") * bool(n) + ",".join([f[1] for f in found])).encode())
                         bytes_seen.update(b"".join([f[2] for f in found]))
-                        n += sum([f[0] for f in found])
+                        n += sum([len(f[0]) for f in found]) // 4
                 counts.append(n)
                 id_digests.append(ids_seen.hexdigest())
                 byte_digests.append(bytes_seen.hexdigest())
