@@ -102,6 +102,11 @@ def _encoder(lines: tuple[str, ...]) -> PieceEncoder:
     return PieceEncoder(read_ranks(list(lines)))
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(lines: tuple[str, ...]) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(list(lines)).items()}
+
+
 def _rank_lines(spark: SparkSession, rank_file: str | None):
     """The vocabulary, read once and sent to the executors. A vocabulary file
     has a fixed size whatever the corpus."""
@@ -142,7 +147,7 @@ def decode(docs: DataFrame, rank_file: str | None = None, ids: str = "token_ids"
 
     @F.pandas_udf("binary")
     def run(lists: pd.Series) -> pd.Series:
-        table = _encoder(ranks.value).token_bytes
+        table = _token_bytes(ranks.value)
         return lists.map(lambda found: b"".join([table[int(i)] for i in found])
                          if found is not None else b"")
 
