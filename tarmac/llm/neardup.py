@@ -81,16 +81,23 @@ def _compare(percent: int):
     the rows of one or two blocks; side 0 meets side 1, or itself.
 
     Distances of sets obey the triangle inequality: two members whose distances
-    from the node's smallest member differ too much are no pair.
+    from the node's smallest member differ too much are no pair. Two documents
+    may share nodes in several trees; only the first of these gives the pair.
     """
     def run(group: pa.Table) -> pa.Table:
+        tree = group["tree"][0].as_py()
+        earlier = np.asarray(group["nodes"].combine_chunks().flatten().fill_null(0)).reshape(-1, TREES)[:, :tree]
         part, ids, comps, apart = (np.asarray(group[c]) for c in ("side", "id", "component", "apart"))
         sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
         left, right = np.flatnonzero(part == 0), np.flatnonzero(part == (1 if (part == 1).any() else 0))
         near = (_alike(sketches[left], sketches[right]) >= SHARED_TOKENS) & (comps[left][:, None] != comps[right])
         near &= ~(np.abs(apart[left][:, None] - apart[right]) > 1 - percent / 100 + 1e-9)
         a, b = np.nonzero(near)
-        a, b = ids[left[a]], ids[right[b]]
+        a, b = left[a], right[b]
+        met = np.zeros(len(a), bool)
+        for node in earlier.T:
+            met |= (node[a] == node[b]) & (node[a] != 0)
+        a, b = ids[a[~met]], ids[b[~met]]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
     return run
 
@@ -181,14 +188,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         state = left.groupBy("node").agg(F.count("*").alias("members"), F.min("component").alias("low"),
                                          F.max("component").alias("high")).where("low <> high")
         left = written(left.drop("members").join(state.select("node", "members"), "node"), f"left{level}")
-        part = (left if level == LEVELS else left.where(F.col("members") <= NODE)).select("node", "id", "component", "apart", "members")
+        part = (left if level == LEVELS else left.where(F.col("members") <= NODE)).select("tree", "node", "id", "component", "apart", "members")
         candidates = part if candidates is None else candidates.union(part)
+    candidates = written(candidates, "candidates")
+    # The node of each document in every tree; null where it has none to compare in.
+    nodes = candidates.groupBy("id").agg(F.array(*(F.max(F.when(F.col("tree") == t, F.col("node"))) for t in range(TREES))).alias("nodes"))
     blocks = F.ceil(F.col("members") / BLOCK)
     own = F.pmod(F.xxhash64("id"), blocks)
     # Block i meets itself and every other block once.
-    dealt = (candidates.join(classes.select("id", "sketch"), "id").withColumns({"own": own, "blocks": blocks})
+    dealt = (candidates.join(nodes.join(classes.select("id", "sketch"), "id"), "id").withColumns({"own": own, "blocks": blocks})
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-             .select("node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+             .select("tree", "node", "nodes", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                      (F.col("own") > F.col("other")).cast("int").alias("side"), "id", "component", "apart", "sketch"))
     second = dealt.groupBy("node", "i", "j").applyInArrow(_compare(percent), "a bigint, b bigint").distinct()
     second = written(second, "more-pairs")
