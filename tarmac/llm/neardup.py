@@ -10,7 +10,10 @@ one pair in 10**10 there.
 
 Equal sets are one class from the start. Every node first links its members to
 its smallest one; after that, only members that are still in different
-components are compared. So a group of thousands of copies needs few pairs.
+components are compared. Where these have more likely pairs than members, a
+spanning forest of the most alike pairs is confirmed first, and the other pairs
+only if they still lie between components. So a group of thousands of copies
+needs few pairs.
 All links are confirmed on the full sets.
 """
 
@@ -76,13 +79,33 @@ def _alike(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.stack([(others == s).sum(axis=1) for s in sketches]) if len(sketches) else np.zeros((0, len(others)))
 
 
-def _compare(percent: int):
+def _forest(n: int, a: np.ndarray, b: np.ndarray, alike: np.ndarray) -> np.ndarray:
+    """Positions of the pairs in a spanning forest of the most alike ones, grown
+    one of the ``n`` members at a time."""
+    score, place = np.zeros((n, n), np.int16), np.zeros((n, n), np.int32)
+    score[a, b] = score[b, a] = alike
+    place[a, b] = place[b, a] = np.arange(len(a))
+    best, edge, out, chosen = np.zeros(n, np.int16), np.zeros(n, np.int32), np.ones(n, bool), []
+    for _ in range(n):
+        i = int(np.argmax(np.where(out, best, -1)))
+        out[i] = False
+        if best[i]:
+            chosen.append(edge[i])
+        closer = out & (score[i] > best)
+        best[closer], edge[closer] = score[i][closer], place[i][closer]
+    return np.array(chosen, np.int64)
+
+
+def _compare(percent: int, every_pair: bool):
     """Pairs of a node in different components that may be linked. A group has
     the rows of one or two blocks; side 0 meets side 1, or itself.
 
     Distances of sets obey the triangle inequality: two members whose distances
     from the node's smallest member differ too much are no pair. Two documents
     may share nodes in several trees; only the first of these gives the pair.
+
+    Unless ``every_pair`` is set, a group with more pairs than members gives a
+    spanning forest of them, and names its node as one to compare again.
     """
     def run(group: pa.Table) -> pa.Table:
         tree = group["tree"][0].as_py()
@@ -90,15 +113,23 @@ def _compare(percent: int):
         part, ids, comps, apart = (np.asarray(group[c]) for c in ("side", "id", "component", "apart"))
         sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
         left, right = np.flatnonzero(part == 0), np.flatnonzero(part == (1 if (part == 1).any() else 0))
-        near = (_alike(sketches[left], sketches[right]) >= SHARED_TOKENS) & (comps[left][:, None] != comps[right])
+        alike = _alike(sketches[left], sketches[right])
+        near = (alike >= SHARED_TOKENS) & (comps[left][:, None] != comps[right])
         near &= ~(np.abs(apart[left][:, None] - apart[right]) > 1 - percent / 100 + 1e-9)
+        if not (part == 1).any():
+            near = np.triu(near)
         a, b = np.nonzero(near)
-        a, b = left[a], right[b]
+        alike, a, b = alike[a, b], left[a], right[b]
         met = np.zeros(len(a), bool)
         for node in earlier.T:
             met |= (node[a] == node[b]) & (node[a] != 0)
-        a, b = ids[a[~met]], ids[b[~met]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        alike, a, b = alike[~met], a[~met], b[~met]
+        again = None
+        if len(a) > len(ids) and not every_pair:
+            kept, again = _forest(len(ids), a, b, alike), group["node"][0].as_py()
+            a, b = a[kept], b[kept]
+        a, b = ids[a], ids[b]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "again": pa.array([again] * len(a), pa.int64())})
     return run
 
 
@@ -193,19 +224,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     candidates = written(candidates, "candidates")
     # The node of each document in every tree; null where it has none to compare in.
     nodes = candidates.groupBy("id").agg(F.array(*(F.max(F.when(F.col("tree") == t, F.col("node"))) for t in range(TREES))).alias("nodes"))
-    blocks = F.ceil(F.col("members") / BLOCK)
-    own = F.pmod(F.xxhash64("id"), blocks)
-    # Block i meets itself and every other block once.
-    dealt = (candidates.join(nodes.join(classes.select("id", "sketch"), "id"), "id").withColumns({"own": own, "blocks": blocks})
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-             .select("tree", "node", "nodes", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     (F.col("own") > F.col("other")).cast("int").alias("side"), "id", "component", "apart", "sketch"))
-    second = dealt.groupBy("node", "i", "j").applyInArrow(_compare(percent), "a bigint, b bigint").distinct()
-    second = written(second, "more-pairs")
-    missing = second.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(wanted, "id", "left_anti")
+    sketched = nodes.join(classes.select("id", "sketch"), "id")
+    second = written(_likely_pairs(candidates, sketched, percent, every_pair=False), "more-pairs")
+    pairs = second.select("a", "b").distinct()
+    missing = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(wanted, "id", "left_anti")
     rest = written(texts.join(written(missing, "missing"), "id", "left_semi").select("id", packed_text("text").alias("text")), "more-texts")
-    more = written(_confirm(second, again.union(rest), words, percent).where("linked").select("a", "b"), "more-links")
-    group = components(links.union(more))
+    again = again.union(rest)
+    more = written(_confirm(pairs, again, words, percent).where("linked").select("a", "b"), "more-links")
+    links = links.union(more)
+    group = components(links)
+
+    # Pairs that a forest left out, if their documents are still apart. Their
+    # texts are at hand, because a forest reaches every document with a pair.
+    open_nodes = second.where("again is not null").select(F.col("again").alias("node")).distinct()
+    candidates = (candidates.join(open_nodes, "node", "left_semi").withColumnRenamed("component", "before")
+                  .join(group.withColumnRenamed("node", "id"), "id", "left")
+                  .withColumn("component", F.coalesce("component", "before")).drop("before"))
+    third = _likely_pairs(candidates, sketched, percent, every_pair=True).select("a", "b").join(pairs, ["a", "b"], "left_anti")
+    last = written(_confirm(written(third, "last-pairs"), again, words, percent).where("linked").select("a", "b"), "last-links")
+    group = components(links.union(last))
 
     found = rows.join(named, ["print", "n"], "left").join(
         group.withColumnRenamed("node", "class"), "class", "left")
@@ -214,6 +251,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
+def _likely_pairs(candidates: DataFrame, sketched: DataFrame, percent: int, every_pair: bool) -> DataFrame:
+    """Compare the members of each node that holds several components. A large
+    node is dealt into blocks; block i meets itself and every other block once."""
+    mixed = candidates.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    blocks = F.ceil(F.col("members") / BLOCK)
+    own = F.pmod(F.xxhash64("id"), blocks)
+    dealt = (candidates.join(mixed.select("node"), "node", "left_semi").join(sketched, "id").withColumns({"own": own, "blocks": blocks})
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+             .select("tree", "node", "nodes", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                     (F.col("own") > F.col("other")).cast("int").alias("side"), "id", "component", "apart", "sketch"))
+    return dealt.groupBy("node", "i", "j").applyInArrow(_compare(percent, every_pair), "a bigint, b bigint, again bigint")
+
+
 def _close(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose sizes and sketches allow a link."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
