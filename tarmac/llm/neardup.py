@@ -11,7 +11,8 @@ one pair in 10**10 there.
 Equal sets are one class from the start. Every node first links its members to
 its smallest one; after that, only members that are still in different
 components are compared. So a group of thousands of copies needs few pairs.
-All links are confirmed on the full sets.
+All links are confirmed on the full sets. Where a node holds many members, their
+texts meet once in each pair of blocks, not once in each pair of documents.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ TREES, LEVELS = 16, 3
 SKETCH = 256
 NODE = 64
 BLOCK = 512
+BLOCK_TOKENS = 1 << 19
 # Of 256 minwise tokens, a pair at similarity 0.8 shares 205 on average, with a
 # standard deviation of 6.4; 176 is four and a half deviations below.
 SHARED_TOKENS = 176
@@ -77,12 +79,13 @@ def _alike(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _compare(percent: int):
-    """Pairs of a node in different components that may be linked. A group has
-    the rows of one or two blocks; side 0 meets side 1, or itself.
+    """Members of a node with their possible partners in other components. A
+    group has the rows of one or two blocks; side 0 meets side 1, or itself.
+    Members that are only partners have an empty list.
 
     Distances of sets obey the triangle inequality: two members whose distances
     from the node's smallest member differ too much are no pair. Two documents
-    may share nodes in several trees; only the first of these gives the pair.
+    may share nodes in several trees; only the first of these has the pair.
     """
     def run(group: pa.Table) -> pa.Table:
         tree = group["tree"][0].as_py()
@@ -97,8 +100,46 @@ def _compare(percent: int):
         met = np.zeros(len(a), bool)
         for node in earlier.T:
             met |= (node[a] == node[b]) & (node[a] != 0)
-        a, b = ids[a[~met]], ids[b[~met]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        a, b = a[~met], b[~met]
+        a, b = np.minimum(a, b), np.maximum(a, b)
+        order = np.lexsort((b, a))
+        a, b = a[order], b[order]
+        repeated = np.concatenate(([False], (a[1:] == a[:-1]) & (b[1:] == b[:-1])))[:len(a)]
+        a, b = a[~repeated], b[~repeated]
+        taking = np.union1d(a, b)
+        ends = np.searchsorted(a, taking, side="right")
+        partners = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(ids[b], pa.int64()))
+        return pa.table({"node": group["node"].take(taking), "i": group["i"].take(taking), "j": group["j"].take(taking),
+                         "id": ids[taking], "component": comps[taking], "partners": partners})
+    return run
+
+
+def _link(words: int, percent: int):
+    """Links among the members of a group, judged on their full sets. Only links
+    that join two components are given, as more would change no component."""
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by("id")
+        ids = np.asarray(group["id"])
+        held = [zstandard.decompress(t) for t in group["text"].to_pylist()]
+        sets = list(shingle_sets(np.frombuffer(b"".join(held), np.uint8), np.cumsum([0, *map(len, held)]), words))
+        sizes = np.array([len(s) for s in sets])
+        tokens, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        codes = np.split(codes, np.cumsum(sizes)[:-1])
+        component = np.unique(np.asarray(group["component"]), return_inverse=True)[1]
+        present = np.zeros(len(tokens), bool)
+        links = []
+        for a, partners in enumerate(group["partners"].to_pylist()):
+            others = np.searchsorted(ids, np.array(partners, np.int64))
+            others = others[component[others] != component[a]]
+            present[codes[a]] = True
+            shared = np.array([np.count_nonzero(present[codes[b]]) for b in others], np.int64)
+            present[codes[a]] = False
+            for b in others[100 * shared >= percent * (sizes[a] + sizes[others] - shared)]:
+                if component[a] != component[b]:
+                    links.append((ids[a], ids[b]))
+                    component[component == component[b]] = component[a]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
     return run
 
 
@@ -162,8 +203,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                       .select("id", "n", "path", "sketch"), "classes")
 
     # A node's members all meet its smallest one.
-    members = (classes.select("id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "path")
-               .select("id", "tree", _node(F.col("tree"), 1).alias("node")))
+    members = (classes.select("id", "n", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "path")
+               .select("id", "n", "tree", _node(F.col("tree"), 1).alias("node")))
     heads = members.groupBy("node").agg(F.min("id").alias("a"), F.count("*").alias("size")).where("size > 1")
     shared = written(members.join(heads, "node").drop("size"), "shared")
     stars = shared.where("id <> a").select("a", F.col("id").alias("b")).distinct()
@@ -178,33 +219,34 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     # Nodes that still hold several components: branch the large ones.
     left = (shared.join(group.withColumnRenamed("node", "id"), "id", "left")
             .join(judged.select("a", F.col("b").alias("id"), "apart"), ["a", "id"], "left")
-            .select("id", "tree", "node", F.coalesce("component", "id").alias("component"),
+            .select("id", "n", "tree", "node", F.coalesce("component", "id").alias("component"),
                     F.when(F.col("id") == F.col("a"), 0.0).otherwise(F.col("apart")).alias("apart")))
     candidates = None
     for level in range(1, LEVELS + 1):
         if level > 1:
-            left = (left.where(F.col("members") > NODE).select("id", "tree", "component", "apart").join(classes.select("id", "path"), "id")
-                    .select("id", "tree", "component", "apart", _node(F.col("tree"), level).alias("node")))
-        state = left.groupBy("node").agg(F.count("*").alias("members"), F.min("component").alias("low"),
+            left = (left.where(F.col("members") > NODE).select("id", "n", "tree", "component", "apart").join(classes.select("id", "path"), "id")
+                    .select("id", "n", "tree", "component", "apart", _node(F.col("tree"), level).alias("node")))
+        state = left.groupBy("node").agg(F.count("*").alias("members"), F.sum("n").alias("tokens"), F.min("component").alias("low"),
                                          F.max("component").alias("high")).where("low <> high")
-        left = written(left.drop("members").join(state.select("node", "members"), "node"), f"left{level}")
-        part = (left if level == LEVELS else left.where(F.col("members") <= NODE)).select("tree", "node", "id", "component", "apart", "members")
+        left = written(left.drop("members", "tokens").join(state.select("node", "members", "tokens"), "node"), f"left{level}")
+        part = (left if level == LEVELS else left.where(F.col("members") <= NODE)).select("tree", "node", "id", "component", "apart", "members", "tokens")
         candidates = part if candidates is None else candidates.union(part)
     candidates = written(candidates, "candidates")
     # The node of each document in every tree; null where it has none to compare in.
     nodes = candidates.groupBy("id").agg(F.array(*(F.max(F.when(F.col("tree") == t, F.col("node"))) for t in range(TREES))).alias("nodes"))
-    blocks = F.ceil(F.col("members") / BLOCK)
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.least(F.col("members"), F.col("tokens") / BLOCK_TOKENS)))
     own = F.pmod(F.xxhash64("id"), blocks)
     # Block i meets itself and every other block once.
     dealt = (candidates.join(nodes.join(classes.select("id", "sketch"), "id"), "id").withColumns({"own": own, "blocks": blocks})
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
              .select("tree", "node", "nodes", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                      (F.col("own") > F.col("other")).cast("int").alias("side"), "id", "component", "apart", "sketch"))
-    second = dealt.groupBy("node", "i", "j").applyInArrow(_compare(percent), "a bigint, b bigint").distinct()
-    second = written(second, "more-pairs")
-    missing = second.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(wanted, "id", "left_anti")
+    second = written(dealt.groupBy("node", "i", "j").applyInArrow(
+        _compare(percent), "node bigint, i bigint, j bigint, id bigint, component bigint, partners array<bigint>"), "partners")
+    missing = second.select("id").distinct().join(wanted, "id", "left_anti")
     rest = written(texts.join(written(missing, "missing"), "id", "left_semi").select("id", packed_text("text").alias("text")), "more-texts")
-    more = written(_confirm(second, again.union(rest), words, percent).where("linked").select("a", "b"), "more-links")
+    more = written(second.join(again.union(rest).dropDuplicates(["id"]), "id").groupBy("node", "i", "j")
+                   .applyInArrow(_link(words, percent), "a bigint, b bigint"), "more-links")
     group = components(links.union(more))
 
     found = rows.join(named, ["print", "n"], "left").join(
