@@ -6,7 +6,8 @@ from pathlib import Path
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tarmac.plans import files, flights
+from helpers import assert_same_rows
+from tarmac.plans import files, files_sql, flights
 from tarmac.sources.tables import read_blobs, read_lines
 from tarmac.streaming import inbox as st
 
@@ -66,10 +67,8 @@ def test_running_mean_delay_matches_batch(spark, sf01, tmp_path):
     st.running_mean_delay(st.stream_blob_drops(spark, str(inbox)), snaps, ckpt).awaitTermination()
     got = st.latest_snapshot(spark, snaps, "carrier string, month int, origin string, dest string, "
                                            "n_valid bigint, mean_delay double")
-    loaded = files.load_inbox_files(spark, sf01, out_root=str(tmp_path / "batch"))
     assert got.count() > 0
-    assert got.agg(F.sum("n_valid")).first()[0] >= loaded.filter(
-        F.col("arr_delay").isNotNull()).count()
+    assert_same_rows(got, files_sql.INBOX_MEAN_DELAY_SQL, sf01)
 
 
 def test_raw_inbox_files_stream_into_the_typed_table(spark, sf01, tmp_path):
