@@ -16,6 +16,7 @@ from tarmac.operators.filters import filter_equals
 from tarmac.operators.layout import (
     partition_by_key,
     partition_profile as profile,
+    partition_rows,
     rebalance,
 )
 from tarmac.plans.common import ROUTE_KEYS, busiest_origin, flight_records
@@ -175,6 +176,12 @@ def partition_profile(spark: SparkSession, data_dir: str, partitions: int = 192)
     return profile(rebalance_cache_ontime(spark, data_dir, partitions))
 
 
+def partition_lines(spark: SparkSession, data_dir: str, partition: int = 0,
+                    partitions: int = 192) -> DataFrame:
+    """The lines that one partition of the rebalanced, cached lines holds."""
+    return partition_rows(rebalance_cache_ontime(spark, data_dir, partitions), partition)
+
+
 def range_table(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Ids 0..n-1, one per delivered line, over ``k`` partitions."""
     if k < 1:
