@@ -11,6 +11,7 @@ predictor plus one categorical factor.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -24,20 +25,33 @@ SCREEN_FIELDS = ["arr_delay", "distance", "day_of_week"]
 TERMS = ["intercept", "distance", "weekday_2", "weekday_3", "weekday_4", "weekday_5",
          "weekday_6", "weekday_7"]
 RESPONSE = "arr_delay"
+MODEL_PARTITIONS = 192
+
+
+def _parsed_rows(spark: SparkSession, data_dir: str, extra_fields: Sequence[str] = ()) -> DataFrame:
+    recs = flight_records(spark, data_dir, fields=[*SCREEN_FIELDS, *extra_fields])
+    return screen_rows(recs).select("src_file", "line_no", *SCREEN_FIELDS, *extra_fields)
 
 
 def screened_rows(spark: SparkSession, data_dir: str,
                   extra_fields: Sequence[str] = ()) -> DataFrame:
     """Screened records: src_file, line_no, arr_delay, distance, day_of_week
-    (plus ``extra_fields``)."""
-    recs = flight_records(spark, data_dir, fields=SCREEN_FIELDS + list(extra_fields))
-    return screen_rows(recs).select("src_file", "line_no", *SCREEN_FIELDS, *extra_fields)
+    (plus ``extra_fields``).
 
+    They come from the table that :func:`screen_model_rows` keeps, if it has
+    run in this session for the same folder with the default number of
+    partitions; otherwise the lines are parsed.
+    """
+    rows = _parsed_rows(spark, data_dir, extra_fields)
+    kept = rows.repartition(MODEL_PARTITIONS)
+    level = kept.storageLevel
+    return kept if level.useMemory or level.useDisk else rows
 
-def screen_model_rows(spark: SparkSession, data_dir: str, partitions: int = 192) -> DataFrame:
+
+def screen_model_rows(spark: SparkSession, data_dir: str, partitions: int = MODEL_PARTITIONS) -> DataFrame:
     """Screened rows spread evenly over ``partitions`` and kept for the fits
-    that follow (memory first, then disk)."""
-    rows = screened_rows(spark, data_dir).repartition(partitions)
+    that follow (memory first, then disk); ``unpersist()`` releases them."""
+    rows = _parsed_rows(spark, data_dir).repartition(partitions)
     kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
@@ -116,6 +130,32 @@ def standardize_columns(df: DataFrame, cols: Sequence[str]) -> tuple[list[Column
     return exprs, stats
 
 
+def group_designs(df: DataFrame) -> DataFrame:
+    """One row per distinct design row of the screened rows: the columns
+    ``x0``.. without the intercept, the number of rows ``w``, and the sums of
+    the response ``sy`` and of its square ``syy``. The design depends only on
+    distance and weekday, so this table does not grow with the flights."""
+    grouped = (df.groupBy("distance", "day_of_week")
+               .agg(F.count(F.lit(1)).cast("double").alias("w"), F.sum(RESPONSE).alias("sy"),
+                    F.sum(F.col(RESPONSE) * F.col(RESPONSE)).alias("syy")))
+    cols = design_columns(intercept=False)
+    return grouped.select(*[c.alias(f"x{i}") for i, c in enumerate(cols)], "w", "sy", "syy")
+
+
+def standardize_groups(groups: DataFrame) -> tuple[list[Column], int]:
+    """Standardised design columns of a table from :func:`group_designs`, and
+    the number of rows it stands for. A constant column is exactly zero."""
+    names = [c for c in groups.columns if c.startswith("x")]
+    first = groups.agg(F.sum("w").alias("n"), *[f(c).alias(f"{k}_{c}") for c in names for k, f in (
+        ("sum", lambda c: F.sum(F.col("w") * F.col(c))), ("min", F.min), ("max", F.max))]).first()
+    if not first["n"]:
+        return [F.lit(0.0)] * len(names), 0
+    centred = {c: F.col(c) - F.lit(first[f"sum_{c}"] / first["n"]) for c in names}
+    spread = groups.agg(*[F.sum(F.col("w") * x * x).alias(c) for c, x in centred.items()]).first()
+    return [x / F.lit(math.sqrt(spread[c] / first["n"])) if first[f"min_{c}"] < first[f"max_{c}"] else F.lit(0.0)
+            for c, x in centred.items()], int(first["n"])
+
+
 def standardize_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven non-intercept design columns centred and scaled by their
     population deviation, as ``z``; ``y`` unchanged."""

@@ -270,7 +270,8 @@ def coordinate_descent_passes(df: DataFrame, x: Sequence[Column], y: Column, swe
     before = b.copy()
 
     def fitted(coef):
-        return y - residual_expr(x, y, coef)
+        # Built directly: y - (y - fitted) would round at the size of y, a group's sum.
+        return sum((xi * F.lit(float(bi)) for xi, bi in zip(x, coef) if bi != 0.0), F.lit(0.0))
 
     def score(j, coef):
         if weight is None:

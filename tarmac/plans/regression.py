@@ -19,7 +19,9 @@ from tarmac.models.design import (
     RESPONSE,
     TERMS,
     design_columns,
+    group_designs,
     screened_rows,
+    standardize_groups,
 )
 from tarmac.models.gram import gram_blocks, gram_native, matrix_rows
 from tarmac.models.linear import (
@@ -41,6 +43,8 @@ from tarmac.models.sgd import sgd_fit
 from tarmac.operators.filters import screen_rows
 from tarmac.operators.joins import attach_group_count
 from tarmac.plans.common import flight_records
+from tarmac.session import fresh_dir
+from tarmac.sources.writers import publish_table
 
 # Coefficients used by the jobs that evaluate a given fit (loss, gradient,
 # residual products, fitted values) when none are passed: a plausible delay
@@ -122,11 +126,21 @@ def fit_until_converged_result(spark: SparkSession, data_dir: str, tol: float =
     return converge(delay_stats(spark, data_dir), tol=tol, max_iter=max_iter)
 
 
+def _loss_frame(spark: SparkSession, fit) -> DataFrame:
+    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(fit.loss_history)],
+                                 "iteration int, rss double")
+
+
 def fit_until_converged(spark: SparkSession, data_dir: str, tol: float = 1e-10,
-                        max_iter: int = 10000) -> DataFrame:
+                        max_iter: int = 10000, history_root: str | None = None) -> DataFrame:
     """Coefficients of the delay model fitted until a sweep changes them by
-    less than ``tol``, with the number of sweeps and whether it converged."""
+    less than ``tol``, with the number of sweeps and whether it converged.
+
+    The same run writes its loss after each sweep (iteration, rss) as a new
+    version under ``history_root``, by default a folder in the shared working
+    folder."""
     fit = fit_until_converged_result(spark, data_dir, tol, max_iter)
+    publish_table(_loss_frame(spark, fit), history_root or fresh_dir(spark, "fit-loss"))
     return _terms_frame(spark, [(t, float(v), fit.iterations, fit.converged)
                                 for t, v in zip(TERMS, fit.b)],
                         "term string, estimate double, iterations int, converged boolean")
@@ -135,9 +149,7 @@ def fit_until_converged(spark: SparkSession, data_dir: str, tol: float = 1e-10,
 def fit_loss_history(spark: SparkSession, data_dir: str, tol: float = 1e-10,
                      max_iter: int = 10000) -> DataFrame:
     """Residual sum of squares after each sweep of the converging fit."""
-    fit = fit_until_converged_result(spark, data_dir, tol, max_iter)
-    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(fit.loss_history)],
-                                 "iteration int, rss double")
+    return _loss_frame(spark, fit_until_converged_result(spark, data_dir, tol, max_iter))
 
 
 def logistic_delay_irls(spark: SparkSession, data_dir: str, late_after: float = 30.0) -> DataFrame:
@@ -247,13 +259,27 @@ def standardized_covariances(zz: np.ndarray, n: int) -> tuple[np.ndarray, np.nda
     return zz_std, zy, float(zz[-1, -1])
 
 
+def group_covariances(groups: DataFrame) -> tuple[np.ndarray, np.ndarray, float, int]:
+    """Z'Z, Z'y, y'y and the number of rows for the standardised columns of a
+    table from :func:`group_designs`; columns are centred before they are
+    multiplied, so large means cost no digits."""
+    z, n = standardize_groups(groups)
+    pairs = [(i, j) for i in range(len(z)) for j in range(i + 1)]
+    sums = groups.agg(*[F.sum(F.col("w") * z[i] * z[j]) for i, j in pairs],
+                      *[F.sum(c * F.col("sy")) for c in z], F.sum("syy")).first()
+    values = np.array([v or 0.0 for v in sums])
+    zz = np.zeros((len(z), len(z)))
+    for (i, j), v in zip(pairs, values):
+        zz[i, j] = zz[j, i] = v
+    return zz, values[len(pairs):-1], float(values[-1]), n
+
+
 def _delay_covariances(spark: SparkSession, data_dir: str):
-    scr = screened_rows(spark, data_dir)
-    zz, n = gram_native(scr, design_columns() + [_y()])
-    if n == 0:
-        k = zz.shape[0] - 2
-        return np.zeros((k, k)), np.zeros(k), 0.0, 0
-    return (*standardized_covariances(zz, n), n)
+    groups = group_designs(screened_rows(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return group_covariances(groups)
+    finally:
+        groups.unpersist()
 
 
 def elastic_net_covariance_updates(spark: SparkSession, data_dir: str, sweeps: int = 6,
@@ -278,25 +304,11 @@ def elastic_net_delay(spark: SparkSession, data_dir: str, sweeps: int = 6,
     :func:`elastic_net_covariance_updates` gives the same numbers from one
     covariance pass.
     """
-    scr = screened_rows(spark, data_dir)
-    grouped = (scr.groupBy("distance", "day_of_week")
-               .agg(F.count(F.lit(1)).cast("double").alias("w"), F.sum(RESPONSE).alias("sy"),
-                    F.sum(F.col(RESPONSE) * F.col(RESPONSE)).alias("syy")))
-    cols = design_columns()[1:]
-    staged = grouped.select(*[c.alias(f"x{i}") for i, c in enumerate(cols)], "w", "sy", "syy")
-    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = group_designs(screened_rows(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        means = staged.agg(F.sum("w").alias("n"),
-                           *[F.sum(F.col("w") * F.col(f"x{i}")).alias(f"m{i}")
-                             for i in range(len(cols))]).first()
-        if not means["n"]:
+        z, n = standardize_groups(staged)
+        if not n:
             return _history_frame(spark, [], ENET_TERMS)
-        mean = [means[f"m{i}"] / means["n"] for i in range(len(cols))]
-        spread = staged.agg(*[F.sum(F.col("w") * F.pow(F.col(f"x{i}") - F.lit(mean[i]), 2)).alias(f"v{i}")
-                              for i in range(len(cols))]).first()
-        sd = [float(np.sqrt(spread[f"v{i}"] / means["n"])) for i in range(len(cols))]
-        z = [((F.col(f"x{i}") - F.lit(mean[i])) / F.lit(sd[i])) if sd[i] > 0 else F.lit(0.0)
-             for i in range(len(cols))]
         gamma, shrink = lam * alpha, 1.0 + lam * (1.0 - alpha)
 
         def update(j, zr, b, n):

@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, duck_rows
 from tarmac.models import design
 from tarmac.models.gram import gram_blocks, gram_native
-from tarmac.models.linear import GramStats, coordinate_descent, gradient_descent, ols
+from tarmac.models.linear import (
+    GramStats,
+    coordinate_descent,
+    coordinate_descent_passes,
+    elastic_net_sweeps,
+    gradient_descent,
+    ols,
+    soft_threshold,
+)
 from tarmac.models.sgd import sgd_fit
 from tarmac.plans import regression as rg
 from tarmac.plans import regression_sql as rq
+from tarmac.sources.writers import latest_version
 
 CASES = [
     (design.global_delay_mean, rq.GLOBAL_DELAY_MEAN_SQL),
@@ -182,3 +191,36 @@ def test_fits_run_on_odd_rows(spark, data_root):
     for job in (rg.ols_standard_errors, rg.ols_coordinate_descent, rg.logistic_delay_irls,
                 rg.elastic_net_covariance_updates, rg.elastic_net_path):
         assert job(spark, odd).count() > 0
+
+
+def test_fits_read_the_kept_screened_rows(spark, sf001):
+    def plan():
+        return design.design_matrix_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+
+    assert "InMemoryTableScan" not in plan()
+    kept = design.screen_model_rows(spark, sf001)
+    assert "InMemoryTableScan" in plan()
+    kept.unpersist()
+    assert "InMemoryTableScan" not in plan()
+
+
+def test_elastic_net_forms_agree_for_huge_groups(spark):
+    # Sums near 1e11 per group; x2 is constant.
+    rows = [(0.1 * i, float(i % 2), 0.237, 1e9 + i, (1e9 + i) * (90.0 + i), (1e9 + i) * (9000.0 + 200.0 * i)) for i in range(30)]
+    groups = spark.createDataFrame(rows, "x0 double, x1 double, x2 double, w double, sy double, syy double")
+    z, n = design.standardize_groups(groups)
+    zz, zy, yy, m = rg.group_covariances(groups)
+    assert n == m == sum(int(r[3]) for r in rows) and not zz[2].any() and zy[2] == 0.0
+
+    def update(j, zr, b, n):
+        return soft_threshold(zr / n + b[j], 0.495) / 1.005
+
+    passes = coordinate_descent_passes(groups, z, F.col("sy"), 6, update, weight=F.col("w"), y2=F.col("syy"))
+    for one, other in zip(passes, elastic_net_sweeps(zz, zy, yy, n), strict=True):
+        np.testing.assert_allclose(one.b, other.b, rtol=1e-9, atol=1e-12)
+
+
+def test_converging_fit_writes_its_loss(spark, sf001, tmp_path):
+    rg.fit_until_converged(spark, sf001, history_root=str(tmp_path))
+    loss = [r.rss for r in spark.read.parquet(latest_version(spark, str(tmp_path))).orderBy("iteration").collect()]
+    assert len(loss) > 2 and loss == sorted(loss, reverse=True)
