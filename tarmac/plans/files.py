@@ -23,7 +23,7 @@ from tarmac.plans.common import ROUTE_KEYS, busiest_origin, flight_records
 from tarmac.session import fresh_dir
 from tarmac.sources.blobs import blob_lines, whole_file_summary
 from tarmac.sources.ontime import FIELD_NAMES, TYPED_SCHEMA_DDL, classify_lines, typed_records
-from tarmac.sources.tables import read_blobs, read_lines, table_path
+from tarmac.sources.tables import read_blobs, read_lines, read_table, table_path
 from tarmac.sources.text import read_uri_lines
 from tarmac.sources.writers import (
     copy_dataset,
@@ -182,6 +182,26 @@ def partition_lines(spark: SparkSession, data_dir: str, partition: int = 0,
     return partition_rows(rebalance_cache_ontime(spark, data_dir, partitions), partition)
 
 
+def late_december_rows(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Records of an earlier year than the file that delivered them, routed to
+    the year they belong to.
+
+    One new version under ``out_root``/rows holds them by year, and one under
+    ``out_root``/report their number per file; readers take the newest version.
+    A file listed more than once counts with its latest year.
+    """
+    root = _root(spark, out_root, "late_rows")
+    years = (read_table(spark, data_dir, "ontime_files").groupBy("src_file")
+             .agg(F.max("year").cast("int").alias("file_year")))
+    late = (flight_records(spark, data_dir, fields=["year"]).join(years, "src_file")
+            .filter(F.col("year") < F.col("file_year"))
+            .select("src_file", "line_no", "file_year", "year", "value"))
+    rows = (spark.read.schema("src_file string, line_no bigint, file_year int, value string, year int")
+            .parquet(publish_table(late, f"{root}/rows", partition_by=["year"])))
+    publish_table(rows.groupBy("src_file").agg(F.count(F.lit(1)).alias("n_late")), f"{root}/report")
+    return rows.select(late.columns)
+
+
 def range_table(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Ids 0..n-1, one per delivered line, over ``k`` partitions."""
     if k < 1:

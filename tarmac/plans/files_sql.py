@@ -90,3 +90,14 @@ records AS (
   FROM parts WHERE len(f) = 29 AND f[1] <> 'Year')
 SELECT carrier, month, origin, dest, count(*) AS n_valid, avg(arr_delay) AS mean_delay
 FROM records WHERE arr_delay IS NOT NULL GROUP BY carrier, month, origin, dest"""
+
+# Records whose year precedes the year of the file that delivered them.
+LATE_ROWS_SQL = """
+WITH records AS (
+    SELECT src_file, line_no, value, TRY_CAST(split_part(value, ',', 1) AS INT) AS year
+    FROM ontime_lines
+    WHERE len(string_split(value, ',')) = 29 AND regexp_matches(value, '^-?[0-9]+,')
+), years AS (SELECT src_file, max(year) AS file_year FROM ontime_files GROUP BY src_file)
+SELECT src_file, line_no, file_year::INT AS file_year, year, value
+FROM records JOIN years USING (src_file) WHERE year < file_year
+"""

@@ -179,3 +179,12 @@ def test_exports_keep_text_as_written(spark, tmp_path):
     path = export_by_key(lines, "origin", "line", f"{tmp_path}/export")
     assert sorted(tuple(r) for r in read_export(spark, path, "origin").collect()) == [("SFO", "a\rb"), ("SFO", "c\r")]
 
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_rows_are_routed_and_reported(spark, data_root, tmp_path, folder):
+    d = str(data_root / folder)
+    rows = files.late_december_rows(spark, d, out_root=str(tmp_path))
+    assert_same_rows(rows, fq.LATE_ROWS_SQL, d)
+    report = spark.read.parquet(latest_version(spark, f"{tmp_path}/report"))
+    assert sum(r.n_late for r in report.collect()) == rows.count() > 0
