@@ -22,11 +22,14 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found in the text, and drop documents in
-    which none can be found, because they have no letters or no text."""
-    found = language.identify(docs, language.learn_profiles(docs))
-    return (found.where(F.col("lang_pred") != language.UNDETERMINED)
-            .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
+    """Set ``lang`` to the language found in the text, and drop documents
+    without letters or text. When no document has a label to learn from,
+    ``lang`` stays as it is."""
+    profiles = language.learn_profiles(docs)
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not profiles:
+        return written
+    return language.identify(written, profiles).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

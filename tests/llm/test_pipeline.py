@@ -26,3 +26,9 @@ def test_every_stage_takes_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "plain words", None), (2, "слово", None), (3, "12345 !!", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(corpus_pipeline.identify_language(spark, docs, "").collect()) == rows[:2]
