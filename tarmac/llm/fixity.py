@@ -2,8 +2,9 @@
 
 Every record of an archive is hashed, and the hashes of the records in each
 byte range are hashed again, level by level, up to one root per archive. Two
-replicas are compared at the roots; only ranges that differ are opened, until
-the damaged records are left.
+replicas are compared at the roots, and only ranges that differ are opened.
+Their records are matched by id, so records that merely moved, because one
+before them was lost or cut short, count as sound.
 """
 
 from __future__ import annotations
@@ -53,8 +54,7 @@ def build_tree(records: DataFrame, folder: str, levels: int) -> list[DataFrame]:
     spark = records.sparkSession
     node = F.sha2(F.concat_ws(":", "offset", "length", "digest").cast("binary"), 256)
     rows = records.groupBy("archive", F.col("offset").alias("place")).agg(
-        F.concat_ws(",", F.sort_array(F.collect_list(node))).alias("digest"),
-        F.min("page_id").alias("page_id"), F.max("length").alias("length"))
+        F.concat_ws(",", F.sort_array(F.collect_list(node))).alias("digest"))
     tree = []
     for level in range(levels + 1):
         rows.write.parquet(f"{folder}/{level}")
@@ -69,13 +69,28 @@ def _differing(left: DataFrame, right: DataFrame) -> DataFrame:
         ~F.col("l.digest").eqNullSafe(F.col("r.digest")))
 
 
+def _unmatched(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Records without an equal one of the same id in the other replica, and
+    the side they are on. Of several equal records, the last are left over."""
+    place = F.struct("offset", "length")
+    sides = left.withColumn("side", F.lit("left")).unionByName(right.withColumn("side", F.lit("right")))
+    held = sides.groupBy("archive", "page_id", "digest").agg(*(
+        F.sort_array(F.collect_list(F.when(F.col("side") == side, place))).alias(side) for side in ("left", "right")))
+    rest = [held.where(F.size(own) > F.size(other)).select(
+        "archive", "page_id", F.lit(own).alias("side"),
+        F.inline(F.slice(own, F.size(other) + 1, F.size(own) - F.size(other))))
+        for own, other in (("left", "right"), ("right", "left"))]
+    return rest[0].union(rest[1])
+
+
 def audit(left: DataFrame, right: DataFrame) -> DataFrame:
     """Records (archive, offset, length, page_id, digest) that differ between
     two replicas.
 
     Returns archive, offset, page_id, length and ``damage``: ``changed``, or
-    ``missing`` from the right replica, or ``extra`` in it. Equal replicas, and
-    two empty ones, give no rows.
+    ``missing`` from the right replica, or ``extra`` in it. Offset and length
+    are those of the left replica, except for extra records. Equal replicas,
+    and two empty ones, give no rows.
     """
     spark = left.sparkSession
     folder = fresh_dir(spark, "fixity")
@@ -88,15 +103,16 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
         levels += 1
     trees = [build_tree(side, f"{folder}/{name}", levels) for side, name in ((left, "left"), (right, "right"))]
     open_ = _differing(trees[0][-1], trees[1][-1]).select("archive", "place")
-    for level in range(levels - 1, -1, -1):
-        divisor = FANOUT if level else RANGE_BYTES
+    for level in range(levels - 1, 0, -1):
         parent = open_.withColumnRenamed("place", "parent")
-        below = [tree[level].withColumn("parent", F.floor(F.col("place") / divisor))
+        below = [tree[level].withColumn("parent", F.floor(F.col("place") / FANOUT))
                  .join(parent, ["archive", "parent"], "left_semi") for tree in trees]
-        found = _differing(*below)
-        open_ = found.select("archive", "place")
-    return found.select(
-        "archive", F.col("place").alias("offset"), F.coalesce("l.page_id", "r.page_id").alias("page_id"),
-        F.coalesce("l.length", "r.length").alias("length"),
-        F.when(F.col("r.digest").isNull(), "missing").when(F.col("l.digest").isNull(), "extra")
-        .otherwise("changed").alias("damage"))
+        open_ = _differing(*below).select("archive", "place")
+    records = [side.withColumn("place", F.floor(F.col("offset") / RANGE_BYTES))
+               .join(open_, ["archive", "place"], "left_semi").drop("place") for side in (left, right)]
+    nth = F.row_number().over(Window.partitionBy("archive", "page_id", "side").orderBy("offset"))
+    value = {(c, side): F.max(F.when(F.col("side") == side, F.col(c))) for c in ("offset", "length") for side in ("left", "right")}
+    return (_unmatched(*records).withColumn("nth", nth).groupBy("archive", "page_id", "nth").agg(
+        *(F.coalesce(value[c, "left"], value[c, "right"]).alias(c) for c in ("offset", "length")),
+        F.when(value["offset", "right"].isNull(), "missing").when(value["offset", "left"].isNull(), "extra")
+        .otherwise("changed").alias("damage")).select("archive", "offset", "page_id", "length", "damage"))

@@ -30,6 +30,18 @@ def test_finds_exactly_the_damaged_records(records, monkeypatch, span):
     assert found == {(3, "changed"), (2999, "changed"), (1500, "missing"), (10, "extra")}
 
 
+def test_lost_and_truncated_records_leave_later_ones_sound(spark, monkeypatch):
+    monkeypatch.setattr(fixity, "RANGE_BYTES", 5000)
+    # Invented pages, damaged before the archives are laid out.
+    pages = spark.range(3000).selectExpr("id as page_id", "concat('http://example.com/', id) as url",
+                                         "repeat('word ', cast(id % 90 as int)) as html")
+    cut = F.when(F.col("page_id") == 700, F.lit("word")).otherwise(F.col("html"))
+    replica = fixity.archive_records(pages.where("page_id != 20").withColumn("html", cut))
+    found = fixity.audit(fixity.archive_records(pages.where("page_id != 2100")), replica).collect()
+    assert {(r["page_id"], r["damage"]) for r in found} == {(20, "missing"), (700, "changed"), (2100, "extra")}
+    assert len(found) == 3
+
+
 def test_equal_and_empty_replicas(records):
     assert fixity.audit(records, records).count() == 0
     assert fixity.audit(records.limit(0), records.limit(0)).count() == 0
