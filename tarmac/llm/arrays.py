@@ -70,12 +70,31 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def _piece_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, start positions and last two bytes of the words in ``data``; a
-    word never crosses a position in ``starts``."""
+def word_starts(data: np.ndarray, characters: bool = False) -> np.ndarray:
+    """Where a word starts. With ``characters``, each character of a script
+    written without spaces (Chinese, Japanese, Thai, Lao, Burmese, Khmer) is a
+    word of its own."""
     inside = ~_SPACE[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
+    if characters:
+        lead = np.flatnonzero(data >= 0xE0)
+        first, second = data[lead], data[np.minimum(lead + 1, len(data) - 1)]
+        alone = ((first >= 0xE3) & (first <= 0xE9) | (first == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+                 | (first == 0xE1) & np.isin(second, (0x80, 0x81, 0x82, 0x9E, 0x9F)) | (first == 0xF0) & (second >= 0xA0))
+        lead = lead[alone]
+        opens[lead] = True
+        after = lead + np.where(data[lead] == 0xF0, 4, 3)
+        after = after[after < len(data)]
+        opens[after] = inside[after]
+    return opens
+
+
+def _piece_words(data: np.ndarray, starts: np.ndarray, characters: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, start positions and last two bytes of the words in ``data``; a
+    word never crosses a position in ``starts``."""
+    inside = ~_SPACE[data]
+    opens = word_starts(data, characters)
     cuts = starts[starts < len(data)]
     opens[cuts] = inside[cuts]
     begin = np.flatnonzero(opens)
@@ -91,12 +110,13 @@ def _piece_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(np.add.reduceat(value, first)), begin, before << 8 | _LOWER[data[last]]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, characters: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words of many texts, as hashes in order, how many each text has, and
     the last two bytes of each word as a number.
 
     Words are maximal runs of bytes other than space and 0x09 to 0x0D, with
-    A to Z lower-cased. Long texts are cut between words and read in pieces.
+    A to Z lower-cased; ``characters`` is that of ``word_starts``. Long texts
+    are cut between words and read in pieces.
     """
     hashes, endings, counts = [], [], np.zeros(len(offsets) - 1, np.int64)
     for a, b in slices(offsets):
@@ -106,7 +126,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
             while stop < end and not _SPACE[data[stop]]:
                 ahead = np.flatnonzero(_SPACE[data[stop:stop + SLICE_BYTES]])
                 stop = min(end, stop + (int(ahead[0]) if len(ahead) else SLICE_BYTES))
-            found, begin, ending = _piece_words(data[at:stop], np.maximum(offsets[a:b] - at, 0))
+            found, begin, ending = _piece_words(data[at:stop], np.maximum(offsets[a:b] - at, 0), characters)
             hashes.append(found)
             endings.append(ending)
             rows = np.searchsorted(offsets[a:b + 1], begin + at, side="right") - 1
@@ -117,19 +137,23 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(hashes), counts, np.concatenate(endings)
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
+def word_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` words."""
+    runs = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+    for i in range(size):
+        runs = runs * np.uint64(_BASE) + words[i:i + len(runs)]
+    return mix(runs)
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int, characters: bool = False) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its runs of ``size`` words.
 
     A text with fewer words has one shingle, its whole word sequence; a text
     without words has none.
     """
     for a, b in slices(offsets, 8 * SLICE_BYTES):
-        words, counts, _ = word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-        full = len(words) - size + 1
-        runs = np.zeros(max(full, 0), np.uint64)
-        for i in range(size):
-            runs = runs * np.uint64(_BASE) + words[i:i + len(runs)]
-        runs = mix(runs)
+        words, counts, _ = word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], characters)
+        runs = word_runs(words, size)
         ends = np.cumsum(counts)
         for end, n in zip(ends.tolist(), counts.tolist()):
             if n >= size:

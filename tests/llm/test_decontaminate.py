@@ -33,3 +33,13 @@ def test_items_in_blocks_and_empty_tables(spark, monkeypatch):
     assert sorted(decontaminate.find_items(documents(spark), items).collect()) == sorted(whole.collect())
     assert decontaminate.find_items(empty(spark), items).count() == 0
     assert decontaminate.find_items(documents(spark), items.limit(0)).count() == 0
+
+
+def test_short_items_and_texts_without_spaces(spark):
+    docs = spark.createDataFrame([
+        (1, "some words before The capital of France and many words after"), (2, "the capital city of France is not the item here"),
+        (3, "前面的文字。今天天气很好我们去公园玩。后面的文字"), (4, "the capital of"), (5, "France")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "the capital of france"), (2, "今天天气很好我们去公园玩"), (3, "公园"), (4, "capital"), (5, " ")],
+                                  "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_items(docs, items).collect()}
+    assert found == {(1, 1), (3, 2), (3, 3), (1, 4), (2, 4), (4, 4)}
