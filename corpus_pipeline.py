@@ -15,6 +15,8 @@ from tarmac.llm import bpe, decontaminate, language, neardup, passages
 from tarmac.session import fresh_dir
 from tarmac.sources.tables import read_table
 
+PASSAGE_WORDS = 50
+
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows whose doc_id is not in ``ids``; rows without an id stay."""
@@ -39,9 +41,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, and drop documents of which
-    nothing but white space is left."""
-    cut = passages.remove_repeats(docs.drop("n_chars"), as_text=True)
+    """Cut passages of 50 words or more that an earlier document has, and drop
+    documents of which nothing but white space is left. Shorter repeats are
+    ordinary sentences and stay."""
+    cut = passages.remove_repeats(docs.drop("n_chars"), as_text=True, min_words=PASSAGE_WORDS)
     return (cut.withColumn("text", F.col("kept")).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
             .where(F.col("text").rlike(r"\S")).select(*docs.columns))
 

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import mix, packed_text, powers, text_bytes
+from tarmac.llm.arrays import mix, packed_text, powers, text_bytes, word_starts
 from tarmac.sources.tables import read_table
 
 LENGTH = 50
@@ -214,7 +214,23 @@ def _compare(group: pa.Table) -> pa.Table:
                      "count": runs["count"].astype(np.int32)})
 
 
-def _cut(keys: list[str], as_text: bool):
+def _long_runs(text: np.ndarray, gone: np.ndarray, min_words: int) -> np.ndarray:
+    """``gone`` without its runs of fewer than ``min_words`` whole words."""
+    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
+    first, last = edges[::2], edges[1::2]
+    # A word that the end of a run cuts off starts in the run but doesn't count.
+    starts = np.append(word_starts(text, characters=True), True)
+    before = np.concatenate(([0], np.cumsum(starts)))
+    blank = np.isin(np.append(text, 32), (32, *range(9, 14)))
+    words = before[last] - before[first] - ~(starts[last] | blank[last])
+    kept = np.zeros(len(text) + 1, np.int64)
+    long = words >= min_words
+    kept[first[long]] += 1
+    kept[last[long]] -= 1
+    return np.cumsum(kept)[:-1] > 0
+
+
+def _cut(keys: list[str], as_text: bool, min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, kept, removed, spans = [], [], [], []
@@ -230,6 +246,8 @@ def _cut(keys: list[str], as_text: bool):
                     change = np.bincount(starts[own], minlength=len(text) + 1)
                     change -= np.bincount(starts[own] + counts[own] + LENGTH - 1, minlength=len(text) + 1)
                     gone = np.cumsum(change)[:-1] > 0
+                    if min_words:
+                        gone = _long_runs(text, gone, min_words)
                     spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
                     removed.append(int(gone.sum()))
                     text = text[~gone]
@@ -245,9 +263,11 @@ def _cut(keys: list[str], as_text: bool):
     return run
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", as_text: bool = False,
+                   min_words: int = 0) -> DataFrame:
     """Cut every byte that is part of a 50-byte string which also starts in a
-    document with a smaller id.
+    document with a smaller id. Runs of such bytes with fewer than ``min_words``
+    whole words stay; in scripts written without spaces, characters are counted.
 
     Returns all columns but ``text``, then n_bytes, n_removed, n_spans (runs of
     removed bytes) and ``kept``: the remaining bytes, or with ``as_text`` a
@@ -272,7 +292,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", as_
     schema = ", ".join([f"`{k}` {docs.schema[k].dataType.simpleString()}" for k in keys]
                        + ["n_bytes bigint, n_removed bigint, n_spans bigint", "kept string" if as_text else "kept binary"])
     return (rows.withColumn("__text", packed_text("__text")).join(runs, ["__id", "__print"], "left").select(*keys, "__text", "__runs")
-            .mapInArrow(_cut(keys, as_text), schema))
+            .mapInArrow(_cut(keys, as_text, min_words), schema))
 
 
 def clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:

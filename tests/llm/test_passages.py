@@ -50,3 +50,13 @@ def test_text_output_has_no_broken_characters(spark):
 
 def test_no_rows(spark):
     assert passages.remove_repeats(empty(spark)).count() == 0
+
+
+def test_runs_under_the_least_number_of_words_stay(spark):
+    words = [f"word{i:03}" for i in range(200)]
+    long, short, chinese = " ".join(words[:50]), " ".join(words[100:149]), "".join(chr(0x4E00 + 7 * i) for i in range(60))
+    rows = [(1, f"{long} . {short} . {chinese}"), (2, f"( {long} )"), (3, f"( {short} )"), (4, f"( {chinese} )"), (5, long), (6, short)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r["doc_id"]: r["kept"] for r in passages.remove_repeats(docs, as_text=True, min_words=50).collect()}
+    assert [found[i].replace(" ", "") for i in (2, 4, 5)] == ["()", "()", ""]
+    assert all(found[i] == text for i, text in rows if i in (1, 3, 6))
