@@ -34,16 +34,39 @@ def test_counts_and_base_score(spark):
 
 def test_probabilities_in_a_restaurant_add_up_to_one(spark):
     model, totals = scoring.fit(documents(spark))
-    share = np.zeros(scoring.RESTAURANTS)
-    parent = totals.unseen(0)
+    restaurants = [scoring._unpack(r["data"], "totals") for r in totals.restaurants.collect()]
+    contexts, customers, *tables = [np.concatenate(x) for x in zip(*restaurants)]
+    order = np.argsort(contexts)
+    found = {}
     for row in model.collect():
-        words, sizes, contexts, counts, tables, *_ = scoring._unpack(row["data"], "model")
-        above = np.add.reduceat(tables.astype(int), np.cumsum(sizes.astype(int)) - sizes)
-        share += np.bincount(contexts, counts - totals.discount * tables, scoring.RESTAURANTS)
-        parent += totals.parent(0, above).sum()
-    used = totals.customers > 0
-    whole = (share + scoring.STRENGTH + totals.discount * totals.tables[0]) / (scoring.STRENGTH + totals.customers)
-    assert math.isclose(parent, 1) and np.allclose(whole[used], 1)
+        found.setdefault(row["bucket"], {})[row["kind"]] = scoring._unpack(row["data"], row["kind"])
+    whole, endings = np.zeros(len(contexts)), (contexts >> scoring._ENDING).astype(int)
+    # Words never seen, then every word: as a seen pair or through its parents.
+    above = [totals.ending(s, endings, totals.unseen(s)) for s in range(scoring.SAMPLES)]
+    for rows in found.values():
+        words, sizes, at, chance = rows["chances"]
+        _, groups, ending, _, *held = rows["endings"]
+        seen = np.zeros((len(words), len(contexts)), bool)
+        place = order[np.searchsorted(contexts, at, sorter=order)]
+        seen[np.repeat(np.arange(len(words)), sizes), place] = True
+        whole += np.bincount(place, 10.0 ** chance, len(contexts))
+        for s in range(scoring.SAMPLES):
+            own = np.zeros((2, len(words), scoring.ENDINGS), np.int32)
+            own[:, np.repeat(np.arange(len(words)), groups), ending] = held[2 * s:2 * s + 2]
+            root = totals.root(s, own[1].sum(axis=1))[:, None]
+            above[s] = above[s] + (totals.ending(s, endings, root, *own[:, :, endings]) * ~seen).sum(axis=0)
+    for s in range(scoring.SAMPLES):
+        whole += (scoring.STRENGTH + totals.discounts[0] * tables[s]) * above[s] / scoring.SAMPLES / (scoring.STRENGTH + customers)
+    assert len(contexts) > 500 and np.allclose(whole, 1, atol=1e-5)
+
+
+def test_the_whole_previous_word_counts(spark):
+    # Both previous words end in the same two bytes.
+    rows = [(i, False, "winter morning" if i % 2 else "letter evening") for i in range(200)]
+    docs = spark.createDataFrame(rows, "id bigint, mark boolean, text string")
+    asked = spark.createDataFrame([(0, False, "winter morning"), (1, False, "winter evening")], docs.schema)
+    found = {r["id"]: r["score"] for r in scoring.score(asked, *scoring.fit(docs)).collect()}
+    assert found[0] > found[1] + 1
 
 
 def test_held_out_texts_score_better_than_single_words(spark, sf01):
