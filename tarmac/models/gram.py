@@ -19,34 +19,50 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # Above this many columns the native sum list gets too long; use blocks.
 NATIVE_MAX_COLUMNS = 24
 
 
+def _product_sums(p: int, weight: bool = False) -> list[Column]:
+    """The row count and the sums of all products of columns ``_z0``.."""
+    scale = F.col("_w") if weight else F.lit(1.0)
+    return [F.count(F.lit(1)).alias("_n")] + [
+        F.sum(F.col(f"_z{i}") * F.col(f"_z{j}") * scale).alias(f"_g{i}_{j}") for i in range(p) for j in range(i, p)]
+
+
+def _matrix(row: Row, p: int) -> np.ndarray:
+    g = np.zeros((p, p))
+    for i in range(p):
+        for j in range(i, p):
+            g[i, j] = g[j, i] = row[f"_g{i}_{j}"] or 0.0
+    return g
+
+
 def gram_native(df: DataFrame, cols: Sequence[Column], weight: Column | None = None) -> tuple[np.ndarray, int]:
     """Z'Z (or Z'WZ with a row weight) from one native aggregate.
 
     Returns the symmetric P x P matrix and the row count.
     """
-    p = len(cols)
     staged = df.select(*[c.alias(f"_z{i}") for i, c in enumerate(cols)],
                        *([weight.alias("_w")] if weight is not None else []))
-    exprs = [F.count(F.lit(1)).alias("_n")]
-    for i in range(p):
-        for j in range(i, p):
-            prod = F.col(f"_z{i}") * F.col(f"_z{j}")
-            if weight is not None:
-                prod = prod * F.col("_w")
-            exprs.append(F.sum(prod).alias(f"_g{i}_{j}"))
-    row = staged.agg(*exprs).first()
-    g = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            g[i, j] = g[j, i] = row[f"_g{i}_{j}"] or 0.0
-    return g, int(row["_n"])
+    row = staged.agg(*_product_sums(len(cols), weight is not None)).first()
+    return _matrix(row, len(cols)), int(row["_n"])
+
+
+def gram_by(df: DataFrame, key: str, cols: Sequence[Column]) -> dict[object, tuple[np.ndarray, int]]:
+    """Z'Z and the row count for each value of ``key``, in key order, from one
+    native aggregate.
+
+    Matrices of disjoint rows add up, so any union of the groups can be fitted
+    without reading the rows again. The key should have few values, such as a
+    year: one P x P matrix for each reaches the driver.
+    """
+    staged = df.select(F.col(key).alias("_key"), *[c.alias(f"_z{i}") for i, c in enumerate(cols)])
+    rows = staged.groupBy("_key").agg(*_product_sums(len(cols))).collect()
+    return {r["_key"]: (_matrix(r, len(cols)), int(r["_n"])) for r in sorted(rows, key=lambda r: r["_key"])}
 
 
 def _block_products(batches):

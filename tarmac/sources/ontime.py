@@ -21,6 +21,8 @@ use, so a query on four fields parses four fields.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,6 +149,22 @@ def ontime_records(lines: DataFrame, value_col: str = "value",
     return parts.select(*keep, "line", F.inline(F.array(typed)))
 
 
+def record_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """The record lines' text as one column ``line``, less one trailing
+    carriage return; repeated lines are kept."""
+    return lines.where(is_record_line(F.col(value_col))).select(strip_one_cr(F.col(value_col)).alias("line"))
+
+
+def record_fields(lines: DataFrame, row: Callable[[Column], Column]) -> DataFrame:
+    """Columns made from the fields of every record line exactly as written.
+
+    ``row`` gets the array of the 29 fields and returns a struct; its members
+    become the columns. As in :func:`ontime_records`, a line is split once.
+    """
+    parts = record_lines(lines).select(split_fields(F.col("line")).alias("_parts"))
+    return parts.select(F.inline(F.array(row(F.col("_parts")))))
+
+
 def classify_lines(lines: DataFrame, value_col: str = "value",
                    keep: tuple[str, ...] = ("src_file", "line_no", "value")) -> DataFrame:
     """Every line with its ``kind``; nothing is dropped."""

@@ -13,37 +13,58 @@ splittable.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import fresh_dir
+from tarmac.sources.blobs import relative_path
 from tarmac.sources.tables import LINE_TABLE_SCHEMA
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files at ``path`` (file, folder or glob) as
-    (src_file, line_no, value). Lines end at a line feed only, so a carriage
-    return before it stays part of the line."""
+def _numbered(spark: SparkSession, text: DataFrame, name: Callable[[Column], Column]) -> DataFrame:
+    """Lines of a text scan with their file's ``name`` and their number in it."""
     folder = fresh_dir(spark, "text-lines")
-    (spark.read.option("lineSep", "\n").text(path)
-     .select(F.col("_metadata.file_path").alias("src_file"),
-             F.col("_metadata.file_block_start").alias("block"),
-             F.spark_partition_id().alias("part"),
-             F.monotonically_increasing_id().alias("place"), "value")
-     .write.parquet(folder))
-    raw = spark.read.parquet(folder)
+    (text.select(F.col("_metadata.file_path").alias("src_file"),
+                 F.col("_metadata.file_block_start").alias("block"),
+                 F.spark_partition_id().alias("part"),
+                 F.monotonically_increasing_id().alias("place"), "value")
+     .write.parquet(f"{folder}/lines"))
+    raw = spark.read.parquet(f"{folder}/lines")
     slices = (raw.groupBy("src_file", "block", "part")
               .agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first")))
     earlier = Window.partitionBy("src_file").orderBy("block", "part") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    before = slices.select("src_file", "block", "part", "first",
-                           F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    numbered = raw.join(before, ["src_file", "block", "part"])
-    return numbered.select(
-        "src_file",
-        (F.col("before") + F.col("place") - F.col("first") + 1).cast("bigint").alias("line_no"),
-        "value")
+    # One row per slice of a file. As a written table its size is known, so
+    # Spark sends it to all tasks only while it is small.
+    (slices.select("src_file", "block", "part", name(F.col("src_file")).alias("name"),
+                   (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+     .write.parquet(f"{folder}/slices"))
+    return raw.join(spark.read.parquet(f"{folder}/slices"), ["src_file", "block", "part"]).select(
+        F.col("name").alias("src_file"), (F.col("place") + F.col("shift")).cast("bigint").alias("line_no"), "value")
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files at ``path`` (file, folder or glob) as
+    (src_file, line_no, value). Lines end at a line feed only, so a carriage
+    return before it stays part of the line."""
+    return _numbered(spark, spark.read.option("lineSep", "\n").text(path), lambda name: name)
+
+
+def read_delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of all files in and below ``root``, plain and compressed
+    ones together, as (src_file, line_no, value).
+
+    ``src_file`` is the file's path below ``root`` without ``.bz2`` or
+    ``.gz``. Zero-byte files have no lines; a folder without any file gives
+    no rows.
+    """
+    text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)
+            .option("pathGlobFilter", "[!._]*").text(root))
+    # File paths come as URIs: percent-encoded, except for the plus sign.
+    plain = lambda uri: F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return _numbered(spark, text, lambda uri: F.regexp_replace(relative_path(plain(uri), root), r"\.(bz2|gz)$", ""))
 
 
 _CREDENTIALS_IN_URI = re.compile(r"^[a-z0-9+.-]+://[^/@]+@", re.IGNORECASE)
