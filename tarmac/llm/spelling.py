@@ -7,10 +7,10 @@ together: each step joins the frontier with the trie, and a walk whose node
 doesn't exist ends there. What reaches the end of a word is exactly one edit
 away. Insertions are deletions seen from the other word.
 
-Steps grow from one level to two, four and more, as a node exists only if all
-nodes above it do. A node has at most as many children as there are letters,
-so a step never multiplies a word by more than that. Everything is DataFrame
-functions.
+A step goes down several levels, more each time, as a node exists only if all
+nodes above it do. Already the first one asks for the three letters after the
+edit, so few walks start in vain, and no word starts more of them at a place than
+there are letters. Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from tarmac.sources.tables import read_table
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 TRIE_DEPTH = 64
-END = "$"
+END = "$$$"
+STEPS = (4, 16, TRIE_DEPTH)
 TYPO_EVERY = 97
 
 
@@ -42,12 +43,12 @@ def count_words(docs: DataFrame, key: str = "doc_id", text: str = "text", least_
     and word, loses a letter. Short and rare words are left out. A null text
     has no words; a null key counts as an empty one.
     """
-    # Lower-casing a whole run is right unless it has other capitals than A to Z.
-    accented = F.col(text).rlike(r"[À-ÖØ-Þ]")
-    runs = docs.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias("key"), accented.alias("accented"),
-                       F.explode(F.regexp_extract_all(text, F.lit(LETTERS), 0)).alias("run"))
-    lower = F.when(F.col("accented"), F.translate("run", UPPER, UPPER.lower())).otherwise(F.lower("run"))
-    checked = runs.select("key", lower.alias("run")).select(
+    # Lower-casing a whole run is right unless the text has other capitals than A to Z.
+    found = F.regexp_extract_all(text, F.lit(LETTERS), 0)
+    lower = F.when(F.col(text).rlike(r"[À-ÖØ-Þ]"), F.transform(found, lambda run: F.translate(run, UPPER, UPPER.lower()))) \
+        .otherwise(F.transform(found, F.lower))
+    runs = docs.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias("key"), lower.alias("runs"))
+    checked = runs.select("key", F.explode("runs").alias("run")).select(
         "run", F.crc32(F.concat("key", F.lit(":"), "run").cast("binary")).alias("h"))
     lost = (F.col("h") % F.char_length("run")).cast("int")
     word = F.when(F.col("h") % TYPO_EVERY == 0, F.concat(
@@ -56,36 +57,30 @@ def count_words(docs: DataFrame, key: str = "doc_id", text: str = "text", least_
             .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least_count))
 
 
-def _letter(word: str, at: Column | str) -> Column:
-    """The letter after the first ``at`` ones; past the last, the end mark."""
-    return F.substr(word, F.expr(f"{at} + 1"), F.lit(1))
-
-
 def _trie_pairs(words: DataFrame, folder: str) -> DataFrame:
     """Pairs of words one edit apart, each once, for words within the depth."""
+    ends = len(END)
     marked = words.select(F.concat("word", F.lit(END)).alias("word"))
     nodes = _kept(marked.select(F.explode(F.transform(
         F.sequence(F.lit(1), F.char_length("word")), lambda size: F.left("word", size))).alias("node")).distinct(), f"{folder}/trie")
-    edges = nodes.where(F.char_length("node") > 1).select(
-        "node", F.expr("left(node, char_length(node) - 2)").alias("above"),
-        F.expr("substr(node, char_length(node) - 1, 1)").alias("other"), F.right("node", F.lit(1)).alias("next"))
-    starts = marked.select("word", F.explode(F.expr("sequence(0, char_length(word) - 2)")).alias("at")).select(
-        "word", "at", F.left("word", F.col("at")).alias("above"), _letter("word", "at").alias("own"),
-        _letter("word", "(at + 1)").alias("next"))
+    # An edge leads past one letter and those after it; words have as many end marks.
+    edges = nodes.where(F.char_length("node") > ends).select(
+        "node", F.expr(f"left(node, char_length(node) - {ends + 1})").alias("above"),
+        F.expr(f"substr(node, -{ends + 1}, 1)").alias("other"), F.right("node", F.lit(ends)).alias("next"))
+    starts = marked.select("word", F.explode(F.expr(f"sequence(0, char_length(word) - {ends + 1})")).alias("at")).select(
+        "word", F.col("at") + 1 + ends, F.left("word", F.col("at")).alias("above"), F.expr("substr(word, at + 1, 1)").alias("own"),
+        F.expr(f"substr(word, at + 2, {ends})").alias("next")).toDF("word", "at", "above", "own", "next")
     # Of two words that differ in a letter, the one with the larger letter finds the other.
     replaced = starts.join(edges, ["above", "next"]).where("other < own")
     # Any letter of a run such as "ss" can go; the last one is taken.
-    deleted = starts.where("own <> next").withColumn("node", F.concat("above", "next"))
-    frontier = replaced.select("word", "at", "node").union(deleted.select("word", "at", "node")) \
-        .withColumn("at", F.col("at") + 2)
-    levels = 1
-    while levels <= TRIE_DEPTH:
+    deleted = starts.where("own <> left(next, 1)").withColumn("node", F.concat("above", "next"))
+    frontier = replaced.select("word", "at", "node").union(deleted.select("word", "at", "node"))
+    for levels in STEPS:
         frontier = frontier.select(
             "word", (F.col("at") + levels).alias("at"),
             F.concat("node", F.substr("word", F.col("at") + 1, F.lit(levels))).alias("node")).join(nodes, "node", "left_semi")
-        levels *= 2
-    return frontier.select(F.expr("left(word, char_length(word) - 1)").alias("a"),
-                           F.expr("left(node, char_length(node) - 1)").alias("b"))
+    return frontier.select(F.expr(f"left(word, char_length(word) - {ends})").alias("a"),
+                           F.expr(f"left(node, char_length(node) - {ends})").alias("b"))
 
 
 def _long_pairs(words: DataFrame) -> DataFrame:
