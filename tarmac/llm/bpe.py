@@ -122,18 +122,21 @@ def encode(docs: DataFrame, rank_file: str | None = None, text: str = "text", of
     ranks = _rank_lines(docs.sparkSession, rank_file)
 
     @F.pandas_udf("token_ids array<int>, token_offsets array<bigint>")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        encoder, split, rows = _encoder(ranks.value), regex.compile(SPLIT_PATTERN), []
-        for value in texts:
-            found = []
-            for part in segments(value or ""):
-                pieces = split.findall(part)
-                encoder.learn(set(pieces))
-                found.append(b"".join([encoder.known[p][0] for p in pieces]))
-            ids = np.frombuffer(b"".join(found), np.int32)
-            ends = np.cumsum(encoder.lengths[ids]) if offsets else ids[:0]
-            rows.append((ids, ends - encoder.lengths[ids[:len(ends)]]))
-        return pd.DataFrame(rows, columns=["token_ids", "token_offsets"])
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, split = _encoder(ranks.value), regex.compile(SPLIT_PATTERN)
+        for texts in batches:
+            rows = []
+            for value in texts:
+                found = []
+                for part in segments(value or ""):
+                    pieces = split.findall(part)
+                    encoder.learn(set(pieces))
+                    found.append(b"".join([encoder.known[p][0] for p in pieces]))
+                ids = np.frombuffer(b"".join(found), np.int32)
+                ends = np.cumsum(encoder.lengths[ids]) if offsets else ids[:0]
+                rows.append((ids, ends - encoder.lengths[ids[:len(ends)]]))
+            yield pd.DataFrame(rows, columns=["token_ids", "token_offsets"])
+        encoder.known.clear()
 
     new = ["token_ids", "token_offsets"][:1 + offsets]
     return (docs.withColumn("__tokens", run(F.col(text)))
@@ -185,6 +188,7 @@ def encode_digests(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(id_digests, pa.string()),
                  pa.array(byte_digests, pa.string())],
                 names=[key, "n_tokens", "ids_sha256", "decoded_sha256"])
+        encoder.known.clear()
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(

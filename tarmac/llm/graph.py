@@ -41,5 +41,7 @@ def components(links: DataFrame) -> DataFrame:
         if now == state:
             break
         state = now
+    else:
+        raise RuntimeError("components did not settle")
     return edges.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
         edges.select("a", "a").distinct())

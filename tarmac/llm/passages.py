@@ -31,7 +31,8 @@ TRIGGER = 8
 NEIGHBOURS = LENGTH - TRIGGER + 1
 WIDTH = 96  # holds the longest phrase, LENGTH + NEIGHBOURS - 1, in whole words
 BLOCK = 1 << 17
-CHUNK = 1 << 23
+CHUNK = 1 << 22
+SORTED_PHRASES = 1 << 15
 BUCKET_BYTES = 4 << 20
 _POSITION = np.uint64((1 << 20) - 1)
 _BYTES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -169,11 +170,18 @@ def repeated_windows(phrases: np.ndarray, places: np.ndarray) -> np.ndarray:
     order = np.argsort(trigger, kind="stable")
     first = np.flatnonzero(np.concatenate(([True], trigger[order][1:] != trigger[order][:-1])))
     ids, size = places["id"][order], np.diff(first, append=len(order))
-    shared = np.repeat(np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first), size)
-    order, trigger = order[shared], np.repeat(np.arange(len(first)), size)[shared]
-    if not len(order):
-        return places[:0]
-    phrases, places = phrases[order], places[order]
+    shared = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
+    # Phrases of different triggers share nothing, so a few triggers go at a time.
+    runs, group = [places[:0]], np.flatnonzero(shared)
+    part = np.cumsum(size[group]) // SORTED_PHRASES
+    for own in np.split(group, np.flatnonzero(np.diff(part)) + 1) if len(group) else []:
+        rows = np.concatenate([order[first[g]:first[g] + size[g]] for g in own.tolist()])
+        runs.append(_repeated_in(phrases[rows], places[rows], np.repeat(own, size[own])))
+    return np.concatenate(runs)
+
+
+def _repeated_in(phrases: np.ndarray, places: np.ndarray, trigger: np.ndarray) -> np.ndarray:
+    """The same among phrases with a number for the trigger of each."""
     # The dictionary: each distinct phrase once, with the first document that has it.
     order, first = _equal_rows(phrases)
     phrase = np.empty(len(order), np.int64)

@@ -36,11 +36,11 @@ ENDINGS = 1 << 16
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 2, 3
 CHUNK_BYTES, CHUNK_ROWS = 1 << 24, 1 << 16
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
 SPREAD_WORDS = 100_000
 END = np.uint64(0x2545F4914F6CDD1D)
 _PACKED = "bucket int, chunk bigint, kind string, data array<binary>"
-_TYPES = {"pairs": ("u8", "u4", "u8", "u4"), "seats": ("u8", "u4", "u2", "u4", "u4", "u8", "u4"),
+_TYPES = {"pairs": ("u8", "u4", "u8", "u8"), "seats": ("u8", "u4", "u2", "u4", "u4", "u8", "u8"),
           "sums": ("u2", "f8", "f8", "i8"), "chances": ("u8", "u4", "u8", "f4"), "endings": ("u8", "u4", "u2", "u8"),
           "totals": ("u8",) * (SAMPLES + 2), "words": ("u8", "u4", "u8", "u2"), "unseen": ("u8", "u2") + ("f4",) * SAMPLES,
           "rows": ("i8", "u1", "i8")}
@@ -97,7 +97,7 @@ def _tally(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> list[
     pair = _runs(words, contexts)
     counts = np.add.reduceat(counts[order], pair) if len(pair) else counts
     word = _runs(words[pair])
-    return [words[pair][word], np.diff(word, append=len(pair)).astype("u4"), contexts[pair], counts.astype("u4")]
+    return [words[pair][word], np.diff(word, append=len(pair)).astype("u4"), contexts[pair], counts.astype("u8")]
 
 
 def _count(buckets: int):

@@ -32,3 +32,16 @@ def test_documents_without_language_labels_stay(spark):
     rows = [(1, "plain words", None), (2, "слово", None), (3, "12345 !!", None), (4, None, None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     assert sorted(corpus_pipeline.identify_language(spark, docs, "").collect()) == rows[:2]
+
+
+def test_documents_that_share_an_id_are_judged_by_row(spark, tmp_path):
+    rng = random.Random(8)
+    texts = [sentence(rng, 60) for _ in range(4)]
+    # Made-up rows: id 1 has a text of its own and a copy of another; one row is there twice; one has no id.
+    rows = [(0, texts[0]), (1, texts[0]), (1, texts[1]), (2, texts[2]), (2, texts[2]), (None, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == sorted(texts)
+    spark.createDataFrame([(0, "Two"), (1, texts[1])], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(rows + [(3, "Two is a number.")], "doc_id bigint, text string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in left.collect()) == sorted([t for _, t in rows if t != texts[1]] + ["Two is a number."])
