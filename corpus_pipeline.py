@@ -3,7 +3,9 @@
 Each stage takes (spark, docs, data_dir) and works on everything that the
 stage before kept; ``run`` writes every stage's rows as Parquet and reads them
 again, so a lost executor repeats one stage at most. All stages but the last
-return the columns they were given.
+return the columns they were given. Columns beyond those of the documents table
+are kept as well. Texts of any length are taken whole, and null texts leave with
+the first stage.
 """
 
 from __future__ import annotations
@@ -16,11 +18,28 @@ from tarmac.session import fresh_dir
 from tarmac.sources.tables import read_table
 
 PASSAGE_WORDS = 50
+ITEM_WORDS = 5
+ROW = "__row"
+# A character of a script written without spaces, or a word of any other.
+_SPACELESS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}"
+_WORD = rf"[{_SPACELESS}]|[^\s{_SPACELESS}]+"
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose doc_id is not in ``ids``; rows without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _by_row(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with an id for each row. That is the doc_id, unless rows
+    repeat one or have none; then rows are numbered and written once, so that
+    every later read finds the same numbers."""
+    ids = docs.groupBy("doc_id").count()
+    if ids.where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id").cast("bigint"))
+    folder = fresh_dir(spark, "numbered-documents")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Documents whose row is not among ``rows``."""
+    return docs.join(rows.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,23 +54,28 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group:
-    runs of five words, similarity of 0.8 or more."""
-    return _without(docs, neardup.near_duplicates(docs).where("not kept"))
+    """Keep one document of each near-duplicate group: runs of five words,
+    similarity of 0.8 or more. It is the one with the smallest id; where ids
+    repeat, each row counts as a document and the first one stays."""
+    rows = _by_row(spark, docs)
+    return _without(rows, neardup.near_duplicates(rows, key=ROW).where("not kept")).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has, and drop
     documents of which nothing but white space is left. Shorter repeats are
-    ordinary sentences and stay."""
-    cut = passages.remove_repeats(docs.drop("n_chars"), as_text=True, min_words=PASSAGE_WORDS)
+    ordinary sentences and stay. Rows that repeat an id are documents of their own."""
+    cut = passages.remove_repeats(_by_row(spark, docs).drop("n_chars"), key=ROW, as_text=True, min_words=PASSAGE_WORDS)
     return (cut.withColumn("text", F.col("kept")).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
             .where(F.col("text").rlike(r"\S")).select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return _without(docs, decontaminate.find_items(docs, read_table(spark, data_dir, "benchmark")))
+    """Drop documents that hold a benchmark item of five words or more. Shorter
+    items, such as "yes", are part of many clean texts."""
+    items = read_table(spark, data_dir, "benchmark").where(F.regexp_count("text", F.lit(_WORD)) >= ITEM_WORDS)
+    rows = _by_row(spark, docs)
+    return _without(rows, decontaminate.find_items(rows, items, key=ROW)).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
