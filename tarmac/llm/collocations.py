@@ -28,9 +28,10 @@ from tarmac.session import fresh_dir
 from tarmac.sources.tables import read_table
 
 LONGEST = 4
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 RANGE_BYTES = 1 << 23
 MAP_BITS = 26
+PAIR_BITS = 40  # Pairs that share so many bits are counted as one, which can only mark too many.
 UNDETERMINED = "und"
 _SPACES = np.isin(np.arange(256), (0x20, 0x09))
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
@@ -113,12 +114,12 @@ def _count_pairs(bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(pairs, np.ones(len(pairs), np.int64)) for pairs in (
-                words.pairs()[words.linked] ^ _seed(lang) for lang, words in _chunks(batch) if len(words.starts) > 1)]
+                (words.pairs()[words.linked] ^ _seed(lang)) >> np.uint64(64 - PAIR_BITS) for lang, words in _chunks(batch) if len(words.starts) > 1)]
             found = [_distinct(*f) for f in found]
             if not found:
                 continue
             values, counts = _distinct(*map(np.concatenate, zip(*found)))
-            part = (values >> np.uint64(64 - bits)).astype(np.int64)
+            part = (values >> np.uint64(PAIR_BITS - bits)).astype(np.int64)
             edges = np.searchsorted(part, np.arange((1 << bits) + 1))
             own = np.flatnonzero(np.diff(edges)).tolist()
             pack = lambda x: zstandard.compress(np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes(), 1)
@@ -138,7 +139,7 @@ def _mark_pairs(bits: int, least: int):
         values, counts = _distinct(values, np.concatenate([unpack(c, np.int64) for c in group["counts"].to_pylist()]))
         size = 1 << MAP_BITS - bits
         marks = np.zeros(size, bool)
-        marks[(values[counts >= least] >> np.uint64(64 - MAP_BITS)).astype(np.int64) % size] = True
+        marks[(values[counts >= least] >> np.uint64(PAIR_BITS - MAP_BITS)).astype(np.int64) % size] = True
         return pa.table({"part": group["part"][:1], "marks": pa.array([np.packbits(marks).tobytes()], pa.binary())})
     return run
 
