@@ -7,7 +7,7 @@ phrases that extend it by a word on either side.
 
 Most word pairs are rare, so a first pass over the texts finds the frequent ones:
 hashed pairs are counted in ranges of their hash, and a bitmap of fixed size
-marks where frequent ones fall. The second pass counts the phrases whose pairs are
+marks where frequent ones fall. Pairs are told by 40 bits. The second pass counts the phrases whose pairs are
 all marked. A pair marked by chance only costs time; counts are exact, as
 they are grouped by the phrases' text.
 """
@@ -31,13 +31,13 @@ LONGEST = 4
 CHUNK_BYTES = 1 << 20
 RANGE_BYTES = 1 << 23
 MAP_BITS = 26
-PAIR_BITS = 40  # Pairs that share so many bits are counted as one, which can only mark too many.
 UNDETERMINED = "und"
 _SPACES = np.isin(np.arange(256), (0x20, 0x09))
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _VALUES = np.random.default_rng(12).integers(1, 1 << 63, 256, dtype=np.uint64)
+_COUNT, _MOST = np.uint64(24), np.uint64((1 << 24) - 1)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -98,48 +98,56 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, Words]]:
             at = end
 
 
-def _distinct(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(values)
-    values = values[order]
-    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1])))
-    return values[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+def _distinct(pairs: np.ndarray) -> np.ndarray:
+    """Distinct pairs with their counts added up. A number holds a pair's hash
+    and, in the last 24 bits, its count or the largest number that fits."""
+    pairs = np.sort(pairs)
+    if not len(pairs):
+        return pairs
+    keys = pairs >> _COUNT
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first] << _COUNT | np.minimum(np.add.reduceat(pairs & _MOST, first), _MOST)
 
 
 def _seed(lang: str) -> np.uint64:
     return mix(np.array([int.from_bytes(lang.encode()[:8], "little") + len(lang)], np.uint64))[0]
 
 
+def _pack(pairs: np.ndarray) -> bytes:
+    """Sorted pairs as steps between hashes, beside the counts, in byte planes."""
+    steps = np.diff(pairs >> _COUNT, prepend=np.uint64(0)) << _COUNT | pairs & _MOST
+    return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy(order="C").view(np.uint64).ravel()
+    return np.cumsum(steps >> _COUNT, dtype=np.uint64) << _COUNT | steps & _MOST
+
+
 def _count_pairs(bits: int):
     """Hashed pairs and counts of a batch, packed by range of the hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(pairs, np.ones(len(pairs), np.int64)) for pairs in (
-                (words.pairs()[words.linked] ^ _seed(lang)) >> np.uint64(64 - PAIR_BITS) for lang, words in _chunks(batch) if len(words.starts) > 1)]
-            found = [_distinct(*f) for f in found]
+            found = [_distinct((words.pairs()[words.linked] ^ _seed(lang)) & ~_MOST | np.uint64(1))
+                     for lang, words in _chunks(batch) if len(words.starts) > 1]
             if not found:
                 continue
-            values, counts = _distinct(*map(np.concatenate, zip(*found)))
-            part = (values >> np.uint64(PAIR_BITS - bits)).astype(np.int64)
-            edges = np.searchsorted(part, np.arange((1 << bits) + 1))
+            pairs = _distinct(np.concatenate(found))
+            edges = np.searchsorted(pairs >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
             own = np.flatnonzero(np.diff(edges)).tolist()
-            pack = lambda x: zstandard.compress(np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes(), 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(own, pa.int32()), pa.array([pack(np.diff(values[edges[p]:edges[p + 1]], prepend=np.uint64(0))) for p in own], pa.binary()),
-                 pa.array([pack(counts[edges[p]:edges[p + 1]]) for p in own], pa.binary())], names=["part", "pairs", "counts"])
+                [pa.array(own, pa.int32()), pa.array([_pack(pairs[edges[p]:edges[p + 1]]) for p in own], pa.binary())], names=["part", "pairs"])
     return run
 
 
 def _mark_pairs(bits: int, least: int):
     """The part of the bitmap that a range of hashes covers."""
-    def unpack(packed: bytes, kind) -> np.ndarray:
-        return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy(order="C").view(kind).ravel()
-
     def run(group: pa.Table) -> pa.Table:
-        values = np.concatenate([np.cumsum(unpack(p, np.uint64), dtype=np.uint64) for p in group["pairs"].to_pylist()])
-        values, counts = _distinct(values, np.concatenate([unpack(c, np.int64) for c in group["counts"].to_pylist()]))
+        pairs = _distinct(np.concatenate([_unpack(p) for p in group["pairs"].to_pylist()]))
+        often = pairs[(pairs & _MOST) >= least]
         size = 1 << MAP_BITS - bits
         marks = np.zeros(size, bool)
-        marks[(values[counts >= least] >> np.uint64(PAIR_BITS - MAP_BITS)).astype(np.int64) % size] = True
+        marks[(often >> np.uint64(64 - MAP_BITS)).astype(np.int64) % size] = True
         return pa.table({"part": group["part"][:1], "marks": pa.array([np.packbits(marks).tobytes()], pa.binary())})
     return run
 
@@ -189,7 +197,7 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MAP_BITS - 3, max(3, (total // RANGE_BYTES).bit_length()))
     # All parts together are a bitmap of 8 MB, whatever the corpus.
-    parts = rows.mapInArrow(_count_pairs(bits), "part int, pairs binary, counts binary").groupBy("part").applyInArrow(
+    parts = rows.mapInArrow(_count_pairs(bits), "part int, pairs binary").groupBy("part").applyInArrow(
         _mark_pairs(bits, least), "part int, marks binary").collect()
     marks = spark.sparkContext.broadcast({r["part"]: r["marks"] for r in parts})
     (rows.mapInArrow(_count_phrases(marks, bits), "lang string, size int, phrase string, n bigint")
