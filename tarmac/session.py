@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +66,19 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared working folder for one run."""
     return f"{work_dir(spark)}/tarmac/{purpose}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def one_use_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside, what a query shuffled is deleted when the query ends.
+
+    Otherwise it stays on the executors' disks until the driver collects
+    garbage. Jobs that write a table after each step never read it again.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
