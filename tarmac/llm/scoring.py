@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.arrays import mix, text_bytes, word_hashes
-from tarmac.session import fresh_dir
+from tarmac.session import fresh_dir, one_use_shuffles
 from tarmac.sources.tables import read_table
 
 ENDINGS = 1 << 16
@@ -44,7 +44,8 @@ _TYPES = {"pairs": ("u8", "u4", "u8", "u8"), "seats": ("u8", "u4", "u2", "u4", "
           "sums": ("u2", "f8", "f8", "i8"), "chances": ("u8", "u4", "u8", "f4"), "endings": ("u8", "u4", "u2", "u8"),
           "totals": ("u8",) * (SAMPLES + 2), "words": ("u8", "u4", "u8", "u2"), "unseen": ("u8", "u2") + ("f4",) * SAMPLES,
           "rows": ("i8", "u1", "i8")}
-_ENDING = np.uint64(40)
+_ENDING = np.uint64(32)
+_LOW_BITS = np.uint64((1 << 40) - 1)
 
 
 def _pack(*arrays: np.ndarray) -> list[bytes]:
@@ -70,8 +71,8 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple]:
         stops = np.cumsum(counts)
         tokens = np.insert(words, stops, END)
         # What stands before a token: its text's previous word, or 0. A word is
-        # told by its ending and 40 bits of its hash.
-        before = endings.astype(np.uint64) << _ENDING | words >> np.uint64(24)
+        # told by its ending and 32 bits of its hash.
+        before = endings.astype(np.uint64) << _ENDING | words >> np.uint64(64) - _ENDING
         context = np.insert(before, stops - counts, 0)
         yield first, last, tokens, context, np.repeat(np.arange(last - first), counts + 1)
         first = last
@@ -364,6 +365,11 @@ def _drop(spark: SparkSession, folder: str) -> None:
 def fit(docs: DataFrame, text: str = "text") -> tuple[DataFrame, Totals]:
     """Learn from all texts: the probabilities after seating, by bucket of
     words, and the totals. Null texts count as empty, with only their end."""
+    with one_use_shuffles(docs.sparkSession):
+        return _fit(docs, text)
+
+
+def _fit(docs: DataFrame, text: str) -> tuple[DataFrame, Totals]:
     spark = docs.sparkSession
     folder = fresh_dir(spark, "language-model")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -432,7 +438,9 @@ def _send_words(buckets: int, names: np.ndarray, parts: np.ndarray):
                 chunk += 1
                 yield _row(chunk % buckets, chunk, "rows", _pack(ids[first:last], held[first:last].astype("u1"),
                                                                  np.bincount(rows, minlength=last - first)))
-                order = np.argsort(tokens, kind="stable")
+                # Equal pairs lie together, which compresses better. Words that
+                # start with the same 24 bits may take turns.
+                order = np.argsort(tokens & ~_LOW_BITS | contexts & _LOW_BITS, kind="stable")
                 start = _runs(tokens[order])
                 words, sizes = tokens[order][start], np.diff(start, append=len(order)).astype("u4")
                 part = np.uint64(chunk) % _parts(words, names, parts).astype(np.uint64)
