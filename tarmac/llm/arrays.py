@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import functions as F
@@ -28,10 +27,12 @@ _WORD_VALUE = _BYTE_VALUE[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 
 
-@F.pandas_udf(BinaryType())
-def packed_text(texts: pd.Series) -> pd.Series:
-    """Texts compressed for a shuffle; a null text is empty."""
-    return texts.map(lambda t: zstandard.compress((t or "").encode(), 6))
+@F.arrow_udf(BinaryType())
+def packed_text(texts: pa.Array) -> pa.Array:
+    """Texts compressed for a shuffle; a null text is empty. They are read where
+    Arrow holds them, so a batch of texts is in memory once."""
+    data, offsets = text_bytes(texts)
+    return pa.array([zstandard.compress(data[a:b], 6) for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
 
 
 def mix(h: np.ndarray) -> np.ndarray:
