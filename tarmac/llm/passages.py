@@ -33,6 +33,7 @@ WIDTH = 96  # holds the longest phrase, LENGTH + NEIGHBOURS - 1, in whole words
 BLOCK = 1 << 17
 CHUNK = 1 << 22
 SORTED_PHRASES = 1 << 15
+SORTED_WINDOWS = 1 << 19
 BUCKET_BYTES = 4 << 20
 _POSITION = np.uint64((1 << 20) - 1)
 _BYTES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -163,9 +164,8 @@ def _sort_suffixes(flat: np.ndarray, at: np.ndarray, group: np.ndarray) -> tuple
 
 def repeated_windows(phrases: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Runs of windows that also start in a document with a smaller id."""
-    flat = np.concatenate((phrases.ravel(), np.zeros(8, np.uint8)))
     base = np.arange(len(places)) * WIDTH + places["trigger"]
-    words = np.ndarray((len(flat) - 7,), "<u8", flat, strides=(1,))
+    words = np.ndarray((phrases.size - 7,), "<u8", np.ascontiguousarray(phrases), strides=(1,))
     trigger = words[base]
     order = np.argsort(trigger, kind="stable")
     first = np.flatnonzero(np.concatenate(([True], trigger[order][1:] != trigger[order][:-1])))
@@ -181,27 +181,45 @@ def repeated_windows(phrases: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _repeated_in(phrases: np.ndarray, places: np.ndarray, trigger: np.ndarray) -> np.ndarray:
-    """The same among phrases with a number for the trigger of each."""
+    """The same among phrases with a number for the trigger of each.
+
+    A trigger as common as "he the t" may have any number of phrases, so only
+    some of their windows are unfolded at a time.
+    """
     # The dictionary: each distinct phrase once, with the first document that has it.
     order, first = _equal_rows(phrases)
     phrase = np.empty(len(order), np.int64)
     phrase[order] = np.repeat(np.arange(len(first)), np.diff(first, append=len(order)))
-    owner = np.minimum.reduceat(places["id"][order], first)
     entry = order[first]
     count = places["count"][entry].astype(np.int64)
     begin = np.concatenate(([0], np.cumsum(count)))
-    inside = np.arange(begin[-1]) - np.repeat(begin[:-1], count)
-    earliest = np.repeat(owner, count)
-    flat = np.concatenate((phrases.ravel(), np.zeros(8, np.uint8)))
-    left, group = _sort_suffixes(flat, np.repeat(entry, count) * WIDTH + inside, np.repeat(trigger[entry], count))
-    if len(left):
-        heads = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-        earliest[left] = np.repeat(np.minimum.reduceat(earliest[left], heads), np.diff(heads, append=len(left)))
+    earliest = np.repeat(np.minimum.reduceat(places["id"][order], first), count)
+    flat, before = phrases.reshape(-1), places["trigger"][entry].astype(np.int64)
+    # Equal strings have their trigger equally far from the start, so those of
+    # different distances are sorted apart.
+    parts = min(NEIGHBOURS, len(earliest) // SORTED_WINDOWS + 1)
+    for distances in np.array_split(np.arange(NEIGHBOURS), parts):
+        start = np.maximum(before - distances[-1], 0)
+        size = np.maximum(np.minimum(before - distances[0] + 1, count) - start, 0)
+        own = np.repeat(np.arange(len(entry)), size)
+        inside = np.arange(len(own)) + np.repeat(start - np.cumsum(size) + size, size)
+        left, group = _sort_suffixes(flat, entry[own] * WIDTH + inside, trigger[entry[own]])
+        if len(left):
+            heads = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+            left = begin[own[left]] + inside[left]
+            earliest[left] = np.repeat(np.minimum.reduceat(earliest[left], heads), np.diff(heads, append=len(left)))
     # Back from the dictionary to every place in the documents.
+    return np.concatenate([_later_runs(places[a:a + SORTED_PHRASES], earliest, begin[phrase[a:a + SORTED_PHRASES]])
+                           for a in range(0, len(places), SORTED_PHRASES)])
+
+
+def _later_runs(places: np.ndarray, earliest: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Runs of windows whose ``earliest`` document is not their own; those of a
+    place start at ``begin``."""
     count = places["count"].astype(np.int64)
     row = np.repeat(np.arange(len(places)), count)
     inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    again = earliest[begin[phrase[row]] + inside] < places["id"][row]
+    again = earliest[begin[row] + inside] < places["id"][row]
     linked = again[1:] & again[:-1] & (row[1:] == row[:-1])
     opens = np.flatnonzero(again & np.concatenate(([True], ~linked)))
     closes = np.flatnonzero(again & np.concatenate((~linked, [True])))

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from made_up import documents, empty, texts
@@ -60,3 +62,21 @@ def test_runs_under_the_least_number_of_words_stay(spark):
     found = {r["doc_id"]: r["kept"] for r in passages.remove_repeats(docs, as_text=True, min_words=50).collect()}
     assert [found[i].replace(" ", "") for i in (2, 4, 5)] == ["()", "()", ""]
     assert all(found[i] == text for i, text in rows if i in (1, 3, 6))
+
+
+def test_memory_for_phrases_of_one_trigger_is_bounded():
+    # Made-up phrases of 43 windows around one trigger; every other one repeats the one before.
+    rng = np.random.default_rng(1)
+    phrases = rng.integers(97, 123, (60_000, passages.WIDTH), dtype=np.uint8)
+    phrases[1::2] = phrases[::2]
+    phrases[1::2, 85:] = 65
+    phrases[:, 42:50] = 32
+    phrases[:, 92:] = 0
+    places = np.zeros(len(phrases), passages._PLACE)
+    places["id"], places["count"], places["trigger"] = np.arange(len(phrases)), 43, 42
+    tracemalloc.start()
+    runs = passages.repeated_windows(phrases, places)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert runs["id"].tolist() == list(range(1, len(phrases), 2)) and set(runs["count"]) == {36}
+    assert peak < 20 * phrases.nbytes
