@@ -37,12 +37,14 @@ STRENGTH = 1.0
 BURN_IN, SAMPLES = 2, 3
 CHUNK_BYTES, CHUNK_ROWS = 1 << 24, 1 << 16
 BUCKET_BYTES = 8 << 20
+# Every bucket writes to every part, so there are fewer parts than buckets.
+BUCKETS_A_PART = 4
 SPREAD_WORDS = 100_000
 END = np.uint64(0x2545F4914F6CDD1D)
 _PACKED = "bucket int, chunk bigint, kind string, data array<binary>"
 _TYPES = {"pairs": ("u8", "u4", "u8", "u8"), "seats": ("u8", "u4", "u2", "u4", "u4", "u8", "u8"),
           "sums": ("u2", "f8", "f8", "i8"), "chances": ("u8", "u4", "u8", "f4"), "endings": ("u8", "u4", "u2", "u8"),
-          "totals": ("u8",) * (SAMPLES + 2), "words": ("u8", "u4", "u8", "u2"), "unseen": ("u8", "u2") + ("f4",) * SAMPLES,
+          "totals": ("u8",) * (SAMPLES + 2), "words": ("u8", "u4", "u8", "u2"), "unseen": ("u8", "i8", "u2") + ("f4",) * SAMPLES,
           "rows": ("i8", "u1", "i8")}
 _ENDING = np.uint64(32)
 _LOW_BITS = np.uint64((1 << 40) - 1)
@@ -374,6 +376,7 @@ def _fit(docs: DataFrame, text: str) -> tuple[DataFrame, Totals]:
     folder = fresh_dir(spark, "language-model")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = max(12, size // BUCKET_BYTES)
+    parts = max(12, buckets // BUCKETS_A_PART)
 
     def kept(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
@@ -383,24 +386,24 @@ def _fit(docs: DataFrame, text: str) -> tuple[DataFrame, Totals]:
         return rows.groupBy("bucket").applyInArrow(function, _PACKED)
 
     pairs = kept(grouped(docs.select(F.col(text).alias("text")).mapInArrow(_count(buckets), _PACKED), _merge), "pairs")
-    single = kept(grouped(pairs.mapInArrow(_tell(buckets, "told", _pair_totals), _PACKED), _add_up), "single")
+    single = kept(grouped(pairs.mapInArrow(_tell(parts, "told", _pair_totals), _PACKED), _add_up), "single")
     seats = kept(pairs.mapInArrow(_first_seats, _PACKED), "0")
     customers, tables, extra = _sums(seats)
     totals = Totals(extra.get(-1, 0), extra.get(-2, 0), [customers], [tables],
-                    [_discount(extra.get(-i, 0), extra.get(-i - 1, 0)) for i in (3, 5, 7)], buckets)
+                    [_discount(extra.get(-i, 0), extra.get(-i - 1, 0)) for i in (3, 5, 7)], parts)
     for sweep in range(1, BURN_IN + SAMPLES + 1):
         keep = sweep > BURN_IN + 1
-        asked = grouped(single.union(seats.mapInArrow(_tell(buckets, "ask", _seat_totals(1)), _PACKED)), _add_up)
+        asked = grouped(single.union(seats.mapInArrow(_tell(parts, "ask", _seat_totals(1)), _PACKED)), _add_up)
         seats = kept(grouped(asked.where("kind = 'answer'").union(seats), _sweep(totals, sweep, keep)), str(sweep))
         customers, tables, _ = _sums(seats)
         _drop(spark, f"{folder}/{sweep - 1}")
         totals.customers = totals.customers + [customers] if keep else [customers]
         totals.tables = totals.tables + [tables] if keep else [tables]
-    asked = kept(grouped(single.union(seats.mapInArrow(_tell(buckets, "told", _seat_totals(SAMPLES)), _PACKED))
-                         .union(pairs.mapInArrow(_tell(buckets, "ask", _pair_contexts), _PACKED)), _add_up), "totals")
-    totals.restaurants = asked.where("kind = 'totals'")
+    asked = kept(grouped(single.union(seats.mapInArrow(_tell(parts, "told", _seat_totals(SAMPLES)), _PACKED))
+                         .union(pairs.mapInArrow(_tell(parts, "ask", _pair_contexts), _PACKED)), _add_up), "totals")
+    totals.restaurants = kept(asked.where("kind = 'totals'"), "restaurants")
     model = kept(grouped(asked.where("kind = 'answer'").union(pairs).union(seats), _finish(totals)), "model")
-    for name in ("pairs", "single", BURN_IN + SAMPLES):
+    for name in ("pairs", "single", "totals", BURN_IN + SAMPLES):
         _drop(spark, f"{folder}/{name}")
     return model, totals
 
@@ -500,10 +503,10 @@ def _score(totals: Totals):
         after, names, total = after[by_after], words[by_word], add(counts)[by_word]
         root = [totals.root(s, add(above[2 * s + 1]))[by_word] for s in range(len(totals.tables))]
         above = [x[by_after].astype(np.int64) for x in above]
-        out = []
+        out, others = [], []
         for kind, chunk, packed in zip(kinds, chunks, data):
             if kind == "rows":
-                out.append(_row(chunk % totals.parts, chunk, "rows", packed))
+                out.append(_row(0, chunk, "rows", packed))
             if kind != "words":
                 continue
             asked, size, context, rows = _unpack(packed, "words")
@@ -516,7 +519,7 @@ def _score(totals: Totals):
             base = np.log10((count + 1) / (totals.tokens + totals.words + 1))
             own = np.unique(rows)
             sums = [np.bincount(rows, x, int(own[-1]) + 1)[own] for x in (score, base, seen)]
-            out.append(_row(chunk % totals.parts, chunk, "sums", _pack(own, sums[0], sums[1], sums[2].astype(np.int64))))
+            out.append(_row(0, chunk, "sums", _pack(own, sums[0], sums[1], sums[2].astype(np.int64))))
             new = np.flatnonzero(pair < 0)
             ending = (context[new] >> _ENDING).astype(np.int64)
             entry, at = _find(after, _key(asked[new], ending.astype(np.uint64))), at[new]
@@ -526,33 +529,40 @@ def _score(totals: Totals):
                 parent[at >= 0] = root[s][at[at >= 0]]
                 held = [np.where(entry >= 0, x[entry], 0) if len(x) else 0 for x in above[2 * s:2 * s + 2]]
                 parents.append(totals.ending(s, ending, parent, *held).astype("f4"))
-            part = _bucket(context[new], 0, totals.parts)
+            others.append([context[new], np.full(len(new), chunk), rows[new], *parents])
+        if others:
+            # One row for each part, whatever the number of chunks.
+            others = [np.concatenate(x) for x in zip(*others)]
+            part = _bucket(others[0], 0, totals.parts)
             order = np.argsort(part, kind="stable")
             edges = np.searchsorted(part[order], np.arange(totals.parts + 1))
             for p in np.flatnonzero(np.diff(edges)).tolist():
-                own = order[edges[p]:edges[p + 1]]
-                out.append(_row(p, chunk, "unseen", _pack(context[new][own], rows[new][own], *(x[own] for x in parents))))
+                out.append(_row(p, 0, "unseen", _pack(*(x[order[edges[p]:edges[p + 1]]] for x in others))))
         return pa.Table.from_batches(out, _row(0, 0, "", []).schema)
     return run
 
 
 def _score_unseen(totals: Totals):
-    """Sums for the tokens whose pair was never seen; all other rows pass."""
+    """Sums for the tokens whose pair was never seen."""
     def run(group: pa.Table) -> pa.Table:
-        kinds, chunks, data = (group[c].to_pylist() for c in ("kind", "chunk", "data"))
+        kinds, data = group["kind"].to_pylist(), group["data"].to_pylist()
         known = _unpack(data[kinds.index("totals")], "totals") if "totals" in kinds else [np.zeros(0, "u8")] * (SAMPLES + 2)
+        # Adding in a fixed order keeps the last digits the same in every run.
+        sent = [_unpack(d, "unseen") for d in sorted(d for k, d in zip(kinds, data) if k == "unseen")]
         out = []
-        for kind, chunk, packed in zip(kinds, chunks, data):
-            if kind == "unseen":
-                contexts, rows, *parents = _unpack(packed, "unseen")
-                at = _find(known[0], contexts)
-                customers, *tables = [np.where(at >= 0, x[at], 0).astype(float) if len(x) else np.zeros(len(at)) for x in known[1:]]
-                chance = sum((STRENGTH + totals.discounts[0] * t) * p for t, p in zip(tables, parents)) / SAMPLES / (STRENGTH + customers)
-                own = np.unique(rows)
-                score = np.bincount(rows, np.log10(chance), int(own[-1]) + 1)[own]
-                out.append(_row(0, chunk, "sums", _pack(own, score, np.zeros(len(own)), np.zeros(len(own), np.int64))))
-            elif kind != "totals":
-                out.append(_row(0, chunk, kind, packed))
+        if sent:
+            contexts, chunks, rows, *parents = (np.concatenate(x) for x in zip(*sent))
+            at = _find(known[0], contexts)
+            customers, *tables = [np.where(at >= 0, x[at], 0).astype(float) if len(x) else np.zeros(len(at)) for x in known[1:]]
+            chance = sum((STRENGTH + totals.discounts[0] * t) * p for t, p in zip(tables, parents)) / SAMPLES / (STRENGTH + customers)
+            order = np.lexsort((rows, chunks))
+            chunks, rows = chunks[order], rows[order]
+            start = _runs(chunks, rows)
+            score, chunks, rows = np.add.reduceat(np.log10(chance)[order], start), chunks[start], rows[start]
+            edges = _runs(chunks)
+            for a, b in zip(edges, [*edges[1:], len(chunks)]):
+                none = np.zeros(b - a)
+                out.append(_row(0, int(chunks[a]), "sums", _pack(rows[a:b], score[a:b], none, none.astype(np.int64))))
         return pa.Table.from_batches(out, _row(0, 0, "", []).schema)
     return run
 
@@ -585,8 +595,14 @@ def score(docs: DataFrame, model: DataFrame, totals: Totals) -> DataFrame:
     names, parts = np.array([w for w, _ in spread], np.uint64), np.array([n for _, n in spread], np.int64)
     sent = (docs.select("id", "mark", "text").mapInArrow(_send_words(buckets, names, parts), _PACKED)
             .union(model.mapInArrow(_send_model(buckets, names, parts), _PACKED)))
-    scored = sent.groupBy("bucket").applyInArrow(_score(totals), _PACKED).union(totals.restaurants)
-    return (scored.groupBy("bucket").applyInArrow(_score_unseen(totals), _PACKED).groupBy("chunk").applyInArrow(
+    folder = fresh_dir(docs.sparkSession, "language-model-scores")
+    # Written, so that the words sent are deleted before the rest is shuffled.
+    with one_use_shuffles(docs.sparkSession):
+        sent.groupBy("bucket").applyInArrow(_score(totals), _PACKED).write.parquet(folder)
+    scored = docs.sparkSession.read.schema(_PACKED).parquet(folder)
+    unseen = (scored.where("kind = 'unseen'").union(totals.restaurants)
+              .groupBy("bucket").applyInArrow(_score_unseen(totals), _PACKED))
+    return (scored.where("kind <> 'unseen'").union(unseen).groupBy("chunk").applyInArrow(
         _gather, "id bigint, mark boolean, n_tokens bigint, n_known bigint, base_score double, score double")
             .select("id", "mark", "n_tokens", "n_known", F.lit(totals.tokens).cast("bigint").alias("train_tokens"),
                     "base_score", "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")))

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from made_up import documents, empty, texts
 from pyspark.sql import functions as F
 
@@ -96,3 +97,14 @@ def test_nothing_to_learn_from_or_to_score(spark):
     model = scoring.fit(none)
     assert {r["score"] for r in scoring.score(marked(documents(spark)), *model).collect()} == {0.0}
     assert scoring.score(none, *model).count() == 0
+
+
+def test_rows_sent_on_do_not_multiply_with_chunks(spark):
+    _, totals = scoring.fit(marked(empty(spark)))
+    rng = np.random.default_rng(3)
+    # Made-up words and contexts, none of them seen before.
+    words = [scoring._row(0, chunk, "words", scoring._pack(np.unique(rng.integers(1, 1 << 60, 500)).astype("u8"), np.ones(500, "u4"),
+                                                           rng.integers(1, 1 << 48, 500).astype("u8"), np.zeros(500, "u2")))
+             for chunk in range(40)]
+    kinds = scoring._score(totals)(pa.Table.from_batches(words))["kind"].to_pylist()
+    assert Counter(kinds) == {"sums": 40, "unseen": totals.parts}
