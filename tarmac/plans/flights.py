@@ -16,7 +16,7 @@ from tarmac.operators import aggregates as agg
 from tarmac.operators.filters import filter_contains, filter_equals
 from tarmac.operators.joins import MAX_BROADCAST_ROWS, attach_group_count, lookup
 from tarmac.plans.common import GROUP_KEYS, ROUTE_KEYS, busiest_origin, flight_records
-from tarmac.session import fresh_dir
+from tarmac.session import fresh_dir, setting
 from tarmac.sources.tables import read_lines, read_table
 from tarmac.sources.writers import publish_table
 
@@ -159,10 +159,12 @@ def collect_origin_matches(spark: SparkSession, data_dir: str,
     DataFrame over the local rows.
 
     Bringing rows to the client is only sensible for one airport's flights;
-    :func:`origin_equals_filter` is the distributed form.
+    :func:`origin_equals_filter` is the distributed form. Lines are alike, so
+    they travel compressed.
     """
     matches = origin_equals_filter(spark, data_dir, code)
-    local = matches.toArrow()
+    with setting(spark, "spark.sql.execution.arrow.compression.codec", "zstd"):
+        local = matches.toArrow()
     return spark.createDataFrame(local)
 
 

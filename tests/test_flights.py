@@ -104,3 +104,13 @@ def test_top_k_ties_and_ranks(spark):
         "origin string, dest string, n_flights bigint")
     rows = top_k(counts, 3, by="n_flights", keys=["origin", "dest"]).collect()
     assert [(r.rank, r.origin, r.dest) for r in rows] == [(1, "A", "Y"), (2, "B", "X"), (3, None, "A")]
+
+
+def test_lines_travel_to_the_client_compressed(spark, sf01, monkeypatch):
+    codec, used = "spark.sql.execution.arrow.compression.codec", []
+    frame = type(spark.range(1))
+    fetch = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda df: used.append(spark.conf.get(codec)) or fetch(df))
+    before = spark.conf.get(codec)
+    assert fl.collect_origin_matches(spark, sf01).count() > 0
+    assert used == ["zstd"] and spark.conf.get(codec) == before
