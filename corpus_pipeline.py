@@ -79,8 +79,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every text, and whether they decode to exactly the text."""
-    coded = bpe.decode(bpe.encode(docs, offsets=False))
+    """Token ids of every text, and whether they decode to exactly the text. The
+    ids are written before they are decoded: in one step, each task would hold
+    two Python processes with a vocabulary of their own."""
+    folder = fresh_dir(spark, "token-ids")
+    bpe.encode(docs, offsets=False).write.parquet(folder)
+    coded = bpe.decode(spark.read.parquet(folder))
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", exact.alias("exact"))
 

@@ -45,3 +45,11 @@ def test_documents_that_share_an_id_are_judged_by_row(spark, tmp_path):
     docs = spark.createDataFrame(rows + [(3, "Two is a number.")], "doc_id bigint, text string")
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert sorted(r.text for r in left.collect()) == sorted([t for _, t in rows if t != texts[1]] + ["Two is a number."])
+
+
+def test_ids_are_decoded_in_a_step_of_their_own(spark, capsys):
+    docs = spark.createDataFrame([(1, "some text", "en", "s"), (2, None, "en", "s")], "doc_id bigint, text string, lang string, source string")
+    found = corpus_pipeline.encode_tokens(spark, docs, "")
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [r["exact"] for r in found.collect()] == [True, True]
