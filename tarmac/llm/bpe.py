@@ -17,12 +17,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.arrays import slices, text_bytes
 from tarmac.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -115,27 +115,50 @@ def _rank_lines(spark: SparkSession, rank_file: str | None):
         return spark.sparkContext.broadcast(tuple(lines.read().splitlines()))
 
 
+def _lists(values: np.ndarray, stops: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(values))
+
+
+def encode_batch(encoder: PieceEncoder, texts: pa.Array, offsets: bool) -> Iterator[pa.Array]:
+    """Token ids and offsets of the texts, for some rows at a time, so that a
+    task holds few of them besides the texts."""
+    split = regex.compile(SPLIT_PATTERN)
+    for a, b in slices(text_bytes(texts)[1]):
+        found, counts = [], []
+        for value in texts[a:b]:
+            first = len(found)
+            for part in segments(value.as_py() or ""):
+                pieces = split.findall(part)
+                encoder.learn(set(pieces))
+                found.append(b"".join([encoder.known[p][0] for p in pieces]))
+            counts.append(sum(map(len, found[first:])) // 4)
+        ids, stops = np.frombuffer(b"".join(found), np.int32), np.cumsum([0, *counts])
+        starts = np.zeros(0, np.int64)
+        if offsets:
+            ends = np.concatenate(([0], np.cumsum(encoder.lengths[ids])))
+            starts = ends[:-1] - np.repeat(ends[stops[:-1]], counts)
+        yield pa.StructArray.from_arrays([_lists(ids, stops), _lists(starts, stops * offsets)], ["token_ids", "token_offsets"])
+
+
+def decode_batch(table: dict[int, bytes], lists: pa.Array) -> Iterator[pa.Array]:
+    """The bytes of each list of ids, for some rows at a time."""
+    stops, ids, known = np.asarray(lists.offsets), np.asarray(lists.values), np.asarray(lists.is_valid())
+    for a, b in slices(stops.astype(np.int64) * 4):
+        yield pa.array([b"".join([table[t] for t in ids[stops[i]:stops[i + 1]].tolist()]) if known[i] else b""
+                        for i in range(a, b)], pa.binary())
+
+
 def encode(docs: DataFrame, rank_file: str | None = None, text: str = "text", offsets: bool = True) -> DataFrame:
     """Add ``token_ids`` and, unless ``offsets`` is off, ``token_offsets`` (first
     byte of each token in the text) to every row. A null text encodes like an empty one, to no tokens;
     other columns, also of the same names, are replaced or kept as they are."""
     ranks = _rank_lines(docs.sparkSession, rank_file)
 
-    @F.pandas_udf("token_ids array<int>, token_offsets array<bigint>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder, split = _encoder(ranks.value), regex.compile(SPLIT_PATTERN)
+    @F.arrow_udf("token_ids array<int>, token_offsets array<bigint>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(ranks.value)
         for texts in batches:
-            rows = []
-            for value in texts:
-                found = []
-                for part in segments(value or ""):
-                    pieces = split.findall(part)
-                    encoder.learn(set(pieces))
-                    found.append(b"".join([encoder.known[p][0] for p in pieces]))
-                ids = np.frombuffer(b"".join(found), np.int32)
-                ends = np.cumsum(encoder.lengths[ids]) if offsets else ids[:0]
-                rows.append((ids, ends - encoder.lengths[ids[:len(ends)]]))
-            yield pd.DataFrame(rows, columns=["token_ids", "token_offsets"])
+            yield from encode_batch(encoder, texts, offsets)
         encoder.known.clear()
 
     new = ["token_ids", "token_offsets"][:1 + offsets]
@@ -148,11 +171,11 @@ def decode(docs: DataFrame, rank_file: str | None = None, ids: str = "token_ids"
     null list decodes to no bytes; an id outside the vocabulary is an error."""
     ranks = _rank_lines(docs.sparkSession, rank_file)
 
-    @F.pandas_udf("binary")
-    def run(lists: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _token_bytes(ranks.value)
-        return lists.map(lambda found: b"".join([table[int(i)] for i in found])
-                         if found is not None else b"")
+        for lists in batches:
+            yield from decode_batch(table, lists)
 
     return docs.withColumn("decoded", run(F.col(ids)))
 

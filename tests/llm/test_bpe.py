@@ -1,6 +1,7 @@
 import hashlib
 import os
 
+import pyarrow as pa
 import tiktoken
 from made_up import documents, empty, texts
 
@@ -41,6 +42,18 @@ def test_long_texts_are_cut_where_pieces_meet(monkeypatch):
         assert sum((coder.encode_ordinary(p) for p in parts), []) == coder.encode_ordinary(text)
 
 
+def test_a_batch_is_encoded_and_decoded_some_rows_at_a_time():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE), encoding="ascii") as f:
+        ranks = bpe.read_ranks(f.read().splitlines())
+    batch = pa.array([None, *["winter garden " * 5000] * 40, ""])
+    parts = list(bpe.encode_batch(bpe.PieceEncoder(ranks), batch, offsets=True))
+    assert len(parts) > 4 and max(p.nbytes for p in parts) < sum(p.nbytes for p in parts) / 4
+    ids = pa.concat_arrays([p.field("token_ids") for p in parts])
+    decoded = list(bpe.decode_batch({rank: token for token, rank in ranks.items()}, ids))
+    assert len(decoded) > 1
+    assert [t.decode() for p in decoded for t in p.to_pylist()] == [t or "" for t in batch.to_pylist()]
+
+
 def test_empty_table(spark):
     assert bpe.encode_digests(empty(spark)).count() == 0
     assert bpe.decode(bpe.encode(empty(spark))).count() == 0
