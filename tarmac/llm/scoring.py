@@ -13,7 +13,8 @@ Totals of the endings are shared by all; those of the previous words grow with
 the corpus and are added up and handed back in a shuffle. A dish with a single
 customer always has one table, so sweeps carry only the other dishes. Scoring
 sends each document's words to the buckets; very frequent words are spread
-over several.
+over several. It takes half of the documents at a time, because the words sent
+are larger than the texts.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ BUCKET_BYTES = 8 << 20
 # Every bucket writes to every part, so there are fewer parts than buckets.
 BUCKETS_A_PART = 4
 SPREAD_WORDS = 100_000
+HALVES = 2
 END = np.uint64(0x2545F4914F6CDD1D)
 _PACKED = "bucket int, chunk bigint, kind string, data array<binary>"
 _TYPES = {"pairs": ("u8", "u4", "u8", "u8"), "seats": ("u8", "u4", "u2", "u4", "u4", "u8", "u8"),
@@ -227,13 +229,15 @@ def _only(group: pa.Table, kind: str) -> list[bytes]:
 class Totals:
     """What all buckets share: the corpus's size, customers and tables of each
     ending for every sample, the discounts of previous words, endings and root,
-    and the number of parts that the previous words' totals are in."""
+    the number of parts that the previous words' totals are in, and that of the
+    model's buckets."""
     tokens: int
     words: int
     customers: list[np.ndarray]
     tables: list[np.ndarray]
     discounts: list[float]
     parts: int
+    buckets: int
     restaurants: DataFrame | None = None
 
     def __getstate__(self) -> dict:
@@ -390,7 +394,7 @@ def _fit(docs: DataFrame, text: str) -> tuple[DataFrame, Totals]:
     seats = kept(pairs.mapInArrow(_first_seats, _PACKED), "0")
     customers, tables, extra = _sums(seats)
     totals = Totals(extra.get(-1, 0), extra.get(-2, 0), [customers], [tables],
-                    [_discount(extra.get(-i, 0), extra.get(-i - 1, 0)) for i in (3, 5, 7)], parts)
+                    [_discount(extra.get(-i, 0), extra.get(-i - 1, 0)) for i in (3, 5, 7)], parts, buckets)
     for sweep in range(1, BURN_IN + SAMPLES + 1):
         keep = sweep > BURN_IN + 1
         asked = grouped(single.union(seats.mapInArrow(_tell(parts, "ask", _seat_totals(1)), _PACKED)), _add_up)
@@ -432,9 +436,9 @@ def _parts(words: np.ndarray, names: np.ndarray, parts: np.ndarray) -> np.ndarra
     return np.where(names[at] == words, parts[at], 1)
 
 
-def _send_words(buckets: int, names: np.ndarray, parts: np.ndarray):
+def _send_words(buckets: int, names: np.ndarray, parts: np.ndarray, half: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
+        chunk = (TaskContext.get().partitionId() * HALVES + half) << 32
         for batch in batches:
             ids, held = np.asarray(batch.column("id")), np.asarray(batch.column("mark"))
             for first, last, tokens, contexts, rows in _chunks(batch):
@@ -452,15 +456,18 @@ def _send_words(buckets: int, names: np.ndarray, parts: np.ndarray):
     return run
 
 
-def _send_model(buckets: int, names: np.ndarray, parts: np.ndarray):
-    """The model's words to every bucket that scores them."""
+def _send_model(buckets: int, names: np.ndarray, parts: np.ndarray, placed: bool):
+    """The model's words to every bucket that scores them. If they are ``placed``,
+    each is in its first bucket already."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for kind, data in zip(batch.column("kind").to_pylist(), batch.column("data").to_pylist()):
+            for bucket, kind, data in zip(*(batch.column(c).to_pylist() for c in ("bucket", "kind", "data"))):
+                if placed:
+                    yield _row(bucket, 0, kind, data)
                 words, sizes, *columns = _unpack(data, kind)
                 copies = _parts(words, names, parts)
                 start = np.cumsum(sizes.astype(np.int64)) - sizes
-                for part in range(int(copies.max())):
+                for part in range(int(placed), int(copies.max())):
                     own = np.flatnonzero(copies > part)
                     size = sizes[own].astype(np.int64)
                     entries = np.repeat(start[own] - np.cumsum(size) + size, size) + np.arange(size.sum())
@@ -590,16 +597,18 @@ def score(docs: DataFrame, model: DataFrame, totals: Totals) -> DataFrame:
     perplexity. A null text is scored as an empty one.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(12, size // BUCKET_BYTES)
+    buckets = max(totals.buckets, size // HALVES // BUCKET_BYTES)
     spread = sorted((np.int64(w).view(np.uint64), n) for w, n in _frequent(model, totals, buckets).items())
     names, parts = np.array([w for w, _ in spread], np.uint64), np.array([n for _, n in spread], np.int64)
-    sent = (docs.select("id", "mark", "text").mapInArrow(_send_words(buckets, names, parts), _PACKED)
-            .union(model.mapInArrow(_send_model(buckets, names, parts), _PACKED)))
-    folder = fresh_dir(docs.sparkSession, "language-model-scores")
+    known = model.mapInArrow(_send_model(buckets, names, parts, buckets == totals.buckets), _PACKED)
+    folders = [fresh_dir(docs.sparkSession, "language-model-scores") for _ in range(HALVES)]
     # Written, so that the words sent are deleted before the rest is shuffled.
     with one_use_shuffles(docs.sparkSession):
-        sent.groupBy("bucket").applyInArrow(_score(totals), _PACKED).write.parquet(folder)
-    scored = docs.sparkSession.read.schema(_PACKED).parquet(folder)
+        for half, folder in enumerate(folders):
+            own = docs.where(F.pmod(F.xxhash64("id", "text"), F.lit(HALVES)) == half).select("id", "mark", "text")
+            sent = own.mapInArrow(_send_words(buckets, names, parts, half), _PACKED).union(known)
+            sent.groupBy("bucket").applyInArrow(_score(totals), _PACKED).write.parquet(folder)
+    scored = docs.sparkSession.read.schema(_PACKED).parquet(*folders)
     unseen = (scored.where("kind = 'unseen'").union(totals.restaurants)
               .groupBy("bucket").applyInArrow(_score_unseen(totals), _PACKED))
     return (scored.where("kind <> 'unseen'").union(unseen).groupBy("chunk").applyInArrow(

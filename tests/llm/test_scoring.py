@@ -108,3 +108,13 @@ def test_rows_sent_on_do_not_multiply_with_chunks(spark):
              for chunk in range(40)]
     kinds = scoring._score(totals)(pa.Table.from_batches(words))["kind"].to_pylist()
     assert Counter(kinds) == {"sums": 40, "unseen": totals.parts}
+
+
+def test_words_are_sent_for_half_of_the_documents_at_a_time(spark):
+    docs = marked(documents(spark))
+    files = scoring.score(docs, *scoring.fit(docs)).inputFiles()
+    sizes = []
+    for folder in {f.rpartition("/")[0] for f in files if "language-model-scores" in f}:
+        rows = spark.read.parquet(folder).where("kind = 'rows'").collect()
+        sizes.append(sum(len(scoring._unpack(r["data"], "rows")[0]) for r in rows))
+    assert sum(sizes) == len(texts()) and max(sizes) < 0.7 * sum(sizes)
