@@ -32,7 +32,8 @@ def packed_text(texts: pa.Array) -> pa.Array:
     """Texts compressed for a shuffle; a null text is empty. They are read where
     Arrow holds them, so a batch of texts is in memory once."""
     data, offsets = text_bytes(texts)
-    return pa.array([zstandard.compress(data[a:b], 6) for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
+    packer = zstandard.ZstdCompressor(level=6)
+    return pa.array([packer.compress(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
 
 
 def mix(h: np.ndarray) -> np.ndarray:

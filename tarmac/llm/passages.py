@@ -19,11 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import mix, packed_text, powers, text_bytes, word_starts
+from tarmac.llm.arrays import mix, packed_text, powers, slices, text_bytes, word_starts
 from tarmac.sources.tables import read_table
 
 LENGTH = 50
@@ -32,8 +33,8 @@ NEIGHBOURS = LENGTH - TRIGGER + 1
 WIDTH = 96  # holds the longest phrase, LENGTH + NEIGHBOURS - 1, in whole words
 BLOCK = 1 << 17
 CHUNK = 1 << 22
-SORTED_PHRASES = 1 << 15
-SORTED_WINDOWS = 1 << 19
+SORTED_PHRASES = 1 << 14
+SORTED_WINDOWS = 1 << 18
 BUCKET_BYTES = 4 << 20
 _POSITION = np.uint64((1 << 20) - 1)
 _BYTES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -79,12 +80,17 @@ def parse(data: np.ndarray, ends: np.ndarray, first: int, last: int):
 
 def _equal_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that brings equal rows together, and where each group starts."""
-    words = rows.view("<u8")
-    hashes = mix((words * powers(words.shape[1] + 1)[1:]).sum(axis=1, dtype=np.uint64))
+    # One column of words at a time: a copy of all rows would be large.
+    words = rows.view("<u8").T
+    hashes = np.zeros(len(rows), np.uint64)
+    for word, power in zip(words, powers(len(words) + 1)[1:]):
+        hashes += word * power
+    hashes = mix(hashes)
     order = np.argsort(hashes, kind="stable")
     same = hashes[order[1:]] == hashes[order[:-1]]
     at = np.flatnonzero(same)
-    same[at] = (words[order[at + 1]] == words[order[at]]).all(axis=1)
+    for word in words:
+        same[at] &= word[order[at + 1]] == word[order[at]]
     return order, np.flatnonzero(np.concatenate(([True], ~same)))
 
 
@@ -111,36 +117,43 @@ def _phrases(buckets: int):
         for batch in batches:
             data, offsets = text_bytes(batch.column(2))
             ids, prints = np.asarray(batch.column(0)), np.asarray(batch.column(1))
-            padded = np.concatenate((data, np.zeros(WIDTH, np.uint8)))
             for first in range(0, len(data), CHUNK):
-                found = parse(data, offsets[1:], first, min(first + CHUNK, len(data)))
-                if found is None or not len(found[0]):
-                    continue
-                starts, counts, triggers, hashes = found
-                row = np.searchsorted(offsets, starts, side="right") - 1
-                places = np.zeros(len(starts), _PLACE)
-                places["id"], places["count"], places["trigger"] = ids[row], counts, triggers
-                places["start"] = starts - offsets[row] | prints[row] << 43
-                phrases = np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[starts]
-                phrases *= np.arange(WIDTH) < (counts + LENGTH - 1)[:, None]
-                order, groups = _equal_rows(phrases)
-                least = np.repeat(np.minimum.reduceat(places["id"][order], groups),
-                                  np.diff(groups, append=len(order)))
-                settled = np.zeros(len(starts), bool)
-                settled[order] = places["id"][order] > least
-                bucket = (mix(hashes ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                for b in np.flatnonzero(np.diff(edges)).tolist():
-                    own = order[edges[b]:edges[b + 1]]
-                    kept, done = own[~settled[own]], own[settled[own]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([b], pa.int32()), pa.array([zstandard.compress(phrases[kept].tobytes(), 6)]),
-                         pa.array([_pack(places[kept])]), pa.array([_pack(places[done])])],
-                        names=["bucket", "phrases", "places", "settled"])
+                yield from _packed_phrases(data, offsets, ids, prints, first, buckets)
     return run
 
 
+def _packed_phrases(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, prints: np.ndarray, first: int,
+                    buckets: int) -> Iterator[pa.RecordBatch]:
+    """The phrases of the CHUNK window starts from ``first`` on."""
+    found = parse(data, offsets[1:], first, min(first + CHUNK, len(data)))
+    if found is None or not len(found[0]):
+        return
+    starts, counts, triggers, hashes = found
+    row = np.searchsorted(offsets, starts, side="right") - 1
+    places = np.zeros(len(starts), _PLACE)
+    places["id"], places["count"], places["trigger"] = ids[row], counts, triggers
+    places["start"] = starts - offsets[row] | prints[row] << 43
+    padded = np.concatenate((data[first:first + CHUNK + WIDTH], np.zeros(WIDTH, np.uint8)))
+    phrases = np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[starts - first]
+    for a in range(0, len(phrases), SORTED_PHRASES):
+        phrases[a:a + SORTED_PHRASES] *= np.arange(WIDTH) < (counts[a:a + SORTED_PHRASES] + LENGTH - 1)[:, None]
+    order, groups = _equal_rows(phrases)
+    least = np.repeat(np.minimum.reduceat(places["id"][order], groups), np.diff(groups, append=len(order)))
+    settled = np.zeros(len(starts), bool)
+    settled[order] = places["id"][order] > least
+    bucket = (mix(hashes ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    packer = zstandard.ZstdCompressor(level=6)
+    for b in np.flatnonzero(np.diff(edges)).tolist():
+        own = order[edges[b]:edges[b + 1]]
+        kept, done = own[~settled[own]], own[settled[own]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([b], pa.int32()), pa.array([packer.compress(phrases[kept].tobytes())]),
+             pa.array([_pack(places[kept])]), pa.array([_pack(places[done])])],
+            names=["bucket", "phrases", "places", "settled"])
+
+
 def _sort_suffixes(flat: np.ndarray, at: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order the LENGTH-byte strings that start at ``at`` within their groups.
 
@@ -232,7 +245,10 @@ def _later_runs(places: np.ndarray, earliest: np.ndarray, begin: np.ndarray) ->
 def _compare(group: pa.Table) -> pa.Table:
     """Reduce side: all phrases of some triggers, from every task."""
     columns = {c: group[c].to_pylist() for c in ("phrases", "places", "settled")}
-    phrases = np.frombuffer(b"".join(map(zstandard.decompress, columns["phrases"])), np.uint8).reshape(-1, WIDTH)
+    held = bytearray()
+    for packed in columns.pop("phrases"):
+        held += zstandard.decompress(packed)
+    phrases = np.frombuffer(held, np.uint8).reshape(-1, WIDTH)
     places = _unpack(columns["places"])
     runs = repeated_windows(phrases, places) if len(places) else places
     runs = np.concatenate((runs, _unpack(columns["settled"])))
@@ -257,35 +273,41 @@ def _long_runs(text: np.ndarray, gone: np.ndarray, min_words: int) -> np.ndarray
 
 
 def _cut(keys: list[str], as_text: bool, min_words: int):
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sizes, kept, removed, spans = [], [], [], []
+        runs = batch.column("__runs")
+        edges, valid = np.asarray(runs.offsets), np.asarray(runs.is_valid())
+        fields = runs.values
+        starts, counts = np.asarray(fields.field("start")), np.asarray(fields.field("count"))
+        for i in range(batch.num_rows):
+            text = np.frombuffer(zstandard.decompress(batch.column("__text")[i].as_py()), np.uint8)
+            sizes.append(len(text))
+            if valid[i] and edges[i + 1] > edges[i]:
+                own = slice(edges[i], edges[i + 1])
+                change = np.bincount(starts[own], minlength=len(text) + 1)
+                change -= np.bincount(starts[own] + counts[own] + LENGTH - 1, minlength=len(text) + 1)
+                gone = np.cumsum(change)[:-1] > 0
+                if min_words:
+                    gone = _long_runs(text, gone, min_words)
+                spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
+                removed.append(int(gone.sum()))
+                text = text[~gone]
+            else:
+                spans.append(0)
+                removed.append(0)
+            text = text.tobytes()
+            kept.append(text.decode("utf-8", "ignore") if as_text else text)
+        return pa.RecordBatch.from_arrays(
+            [*(batch.column(k) for k in keys), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
+             pa.array(spans, pa.int64()), pa.array(kept, pa.string() if as_text else pa.binary())],
+            names=[*keys, "n_bytes", "n_removed", "n_spans", "kept"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, kept, removed, spans = [], [], [], []
-            runs = batch.column("__runs")
-            edges, valid = np.asarray(runs.offsets), np.asarray(runs.is_valid())
-            fields = runs.values
-            starts, counts = np.asarray(fields.field("start")), np.asarray(fields.field("count"))
-            for i in range(batch.num_rows):
-                text = np.frombuffer(zstandard.decompress(batch.column("__text")[i].as_py()), np.uint8)
-                sizes.append(len(text))
-                if valid[i] and edges[i + 1] > edges[i]:
-                    own = slice(edges[i], edges[i + 1])
-                    change = np.bincount(starts[own], minlength=len(text) + 1)
-                    change -= np.bincount(starts[own] + counts[own] + LENGTH - 1, minlength=len(text) + 1)
-                    gone = np.cumsum(change)[:-1] > 0
-                    if min_words:
-                        gone = _long_runs(text, gone, min_words)
-                    spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
-                    removed.append(int(gone.sum()))
-                    text = text[~gone]
-                else:
-                    spans.append(0)
-                    removed.append(0)
-                text = text.tobytes()
-                kept.append(text.decode("utf-8", "ignore") if as_text else text)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k) for k in keys), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(spans, pa.int64()), pa.array(kept, pa.string() if as_text else pa.binary())],
-                names=[*keys, "n_bytes", "n_removed", "n_spans", "kept"])
+            # Some rows at a time, so that few texts are unpacked at once.
+            ends = np.cumsum(pc.binary_length(batch.column("__text")), dtype=np.int64)
+            for a, b in slices(np.concatenate(([0], ends))):
+                yield cut(batch.slice(a, b - a))
     return run
 
 

@@ -1,10 +1,12 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from made_up import documents, empty, texts
 
 from tarmac.llm import passages
+from tarmac.llm.arrays import packed_text
 
 
 def brute_force(rows):
@@ -50,6 +52,24 @@ def test_text_output_has_no_broken_characters(spark):
     assert found == ["", "x" * 80, shared, "éé"]
 
 
+def test_memory_for_a_batch_of_texts_is_bounded():
+    # Made-up texts of 2,000 random letters; every other one repeats the one before.
+    letters = np.random.default_rng(3).integers(97, 123, (6000, 2000), dtype=np.uint8)
+    letters[1::2] = letters[::2]
+    ids, held = pa.array(np.arange(len(letters))), pa.array([row.tobytes().decode() for row in letters])
+    batch = pa.RecordBatch.from_arrays([ids, pa.array(np.zeros(len(letters), np.int64)), held], names=["id", "print", "text"])
+    packed = packed_text.func(held)
+    runs = pa.array([[]] * len(letters), pa.list_(pa.struct([("start", pa.int64()), ("count", pa.int32())])))
+    texts = pa.RecordBatch.from_arrays([ids, packed, runs], names=["id", "__text", "__runs"])
+    for step, rows, most in ((passages._phrases(8), batch, 4 * letters.nbytes), (passages._cut(["id"], True, 0), texts, letters.nbytes)):
+        tracemalloc.start()
+        found = sum(part.num_rows for part in step(iter([rows])))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        print(found, peak / letters.nbytes)
+        assert found and peak < most
+
+
 def test_no_rows(spark):
     assert passages.remove_repeats(empty(spark)).count() == 0
 
